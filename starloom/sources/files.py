@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from starloom.schemas import LISTEN_CSV_RAW, LISTEN_LOG_RAW, SONG_FILE_RAW
 from starloom.session import use_utc
 
-# A value no CSV field holds, so that empty fields read back as '' and not null.
-_NO_NULL_TEXT = "\u0000"
 
 
 def _relative_path(root: str) -> Column:
@@ -51,10 +49,7 @@ def read_catalog_json(spark: SparkSession, root: str) -> DataFrame:
     """
     use_utc(spark)
     files = (
-        spark.read.option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.json")
-        .option("wholetext", True)
-        .text(root)
+        spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
         .select("value", _relative_path(root).alias("source_file"))
     )
     lines = files.select(
@@ -72,10 +67,7 @@ def read_catalog_first_records(spark: SparkSession, root: str) -> DataFrame:
     """Only the first record of each catalog file, without parsing the others."""
     use_utc(spark)
     files = (
-        spark.read.option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.json")
-        .option("wholetext", True)
-        .text(root)
+        spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
         .select("value", _relative_path(root).alias("source_file"))
     )
     rec = F.from_json(F.substring_index(F.ltrim("value"), "\n", 1), SONG_FILE_RAW)
@@ -85,15 +77,15 @@ def read_catalog_first_records(spark: SparkSession, root: str) -> DataFrame:
 def read_events_csv(spark: SparkSession, root: str) -> DataFrame:
     """All daily CSV files under ``root``: header skipped, every field kept as text.
 
-    Doubled quotes inside quoted fields are read as one quote; empty fields
-    stay empty strings; nothing is trimmed.
+    Doubled quotes inside quoted fields are read as one quote; nothing is
+    trimmed. A CSV field cannot hold a null, so the empty fields the parser
+    reports as null are returned as empty strings.
     """
     use_utc(spark)
     df = (
         spark.read.schema(LISTEN_CSV_RAW)
         .option("header", True)
         .option("escape", '"')
-        .option("nullValue", _NO_NULL_TEXT)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("recursiveFileLookup", True)
@@ -101,7 +93,10 @@ def read_events_csv(spark: SparkSession, root: str) -> DataFrame:
         .option("encoding", "UTF-8")
         .csv(root)
     )
-    return df.select(*LISTEN_CSV_RAW.fieldNames(), _relative_path(root).alias("source_file"))
+    return df.select(
+        *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in LISTEN_CSV_RAW.fieldNames()],
+        _relative_path(root).alias("source_file"),
+    )
 
 
 def _days(start: dt.date, end: dt.date) -> list[dt.date]:

@@ -247,3 +247,52 @@ def play_gaps(raw_log: DataFrame) -> DataFrame:
         F.lag("item_in_session").over(w).alias("prev_item"),
         ((F.col("ts") - F.lag("ts").over(w)) / 1000.0).alias("gap_seconds"),
     )
+
+
+GAP_MS = 30 * 60 * 1000
+
+
+def gap_sessions_from_plays(user_ts: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
+    """Split each user's plays into sessions separated by more than ``gap_ms`` of silence.
+
+    ``user_ts`` holds one row per play with ``user_id`` and ``ts`` (epoch
+    milliseconds). A gap of exactly ``gap_ms`` stays in the session. Rows are
+    cut into (user, day) chunks: gaps and running session starts are computed
+    inside a chunk, and each chunk learns the previous chunk's last play and
+    last session start from a window over one summary row per chunk. So a
+    user holding a third of all plays is spread over as many tasks as days.
+    """
+    rows = user_ts.select("user_id", "ts", F.to_date(F.timestamp_millis("ts")).alias("_chunk"))
+    in_chunk = Window.partitionBy("user_id", "_chunk").orderBy("ts")
+    rows = rows.withColumn("_prev", F.lag("ts").over(in_chunk))
+    by_chunk = Window.partitionBy("user_id").orderBy("_chunk")
+    summary = rows.groupBy("user_id", "_chunk").agg(F.max("ts").alias("_last"))
+    summary = summary.select(
+        "user_id", "_chunk", F.lag("_last").over(by_chunk).alias("_prev_chunk_last")
+    )
+    rows = rows.join(summary, ["user_id", "_chunk"])
+    prev = F.coalesce(F.col("_prev"), F.col("_prev_chunk_last"))
+    rows = rows.withColumn("_start", F.when(prev.isNull() | (F.col("ts") - prev > gap_ms), F.col("ts")))
+    upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("_open", F.max("_start").over(upto))
+    starts = rows.groupBy("user_id", "_chunk").agg(F.max("_start").alias("_chunk_start"))
+    carried = starts.select(
+        "user_id", "_chunk",
+        F.max("_chunk_start").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)).alias("_carried"),
+    )
+    rows = rows.join(carried, ["user_id", "_chunk"])
+    session = F.coalesce(F.col("_open"), F.col("_carried"))
+    out = rows.groupBy("user_id", session.alias("_session")).agg(
+        F.max("ts").alias("_end"), F.count(F.lit(1)).alias("plays")
+    )
+    return out.select(
+        "user_id",
+        F.timestamp_millis("_session").alias("session_start"),
+        F.timestamp_millis("_end").alias("session_end"),
+        "plays",
+    )
+
+
+def gap_sessions(raw_log: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
+    """Gap-based listening sessions over the whole log (plays with a user)."""
+    return gap_sessions_from_plays(user_plays(raw_log).select("user_id", "ts"), gap_ms)

@@ -303,3 +303,33 @@ def payments_without_breakdown(spark: SparkSession, root: str) -> DataFrame:
 
 def spending_rollup(spark: SparkSession, root: str) -> DataFrame:
     return welfare.spending_rollup(_t(spark, root).city_payments)
+
+
+# ---- jobs over the stored tables (outputs go to a fresh folder under the checkpoint folder)
+def job_benefit_mart(spark: SparkSession, root: str) -> DataFrame:
+    from starloom.jobs.other_jobs import job_benefit_mart as run
+    from starloom.session import scratch_path
+
+    t = _t(spark, root)
+    return run(spark, t.city_payments, t.benefit_breakdown, scratch_path(spark, "benefit-mart"))
+
+
+def gated_load(spark: SparkSession, root: str) -> DataFrame:
+    from starloom.jobs.other_jobs import gated_load as run
+    from starloom.session import scratch_path
+
+    t = _t(spark, root)
+    base = scratch_path(spark, "gated")
+    return run(spark, t.listen_log, t.song_files, f"{base}/served", f"{base}/staging")
+
+
+def reload_period(spark: SparkSession, root: str) -> DataFrame:
+    """Load the whole fact partitioned by month, then reload the default period."""
+    from starloom.jobs.other_jobs import reload_period as run
+    from starloom.session import scratch_path
+    from starloom.sinks.tables import write_table
+
+    t = _t(spark, root)
+    table = f"{scratch_path(spark, 'reload')}/songplays"
+    write_table(star.fact_plays(t.listen_log, t.song_files), table, partition_by=("year", "month"), cluster=True)
+    return run(spark, t.listen_log, t.song_files, table)

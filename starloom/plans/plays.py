@@ -53,3 +53,13 @@ def plays(raw: DataFrame) -> DataFrame:
 def user_plays(raw: DataFrame) -> DataFrame:
     """Plays that carry a user id."""
     return plays(raw).where(F.col("user_id").isNotNull())
+
+
+def plays_from_staged(staged: DataFrame) -> DataFrame:
+    """Plays from rows already in the staged event schema (snake case, typed)."""
+    rows = staged.where(F.col("page") == PLAY_PAGE).select(
+        *[c for c in staged.columns],
+        epoch_ms_to_second(F.col("ts")).alias("start_time"),
+        epoch_ms_to_timestamp(F.col("ts")).alias("event_time"),
+    )
+    return distinct_actions(rows)

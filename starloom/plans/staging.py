@@ -148,9 +148,12 @@ def stage_csv_events(raw: DataFrame) -> Staged:
 
 
 # ---------------------------------------------------------------- song catalog
-def stage_song_catalog(raw: DataFrame) -> DataFrame:
-    """Catalog records with their declared types, one row per record, values unchanged."""
-    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in STAGED_SONGS.fields])
+def stage_song_catalog(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Catalog records with their declared types, one row per record, values unchanged.
+
+    ``extra`` names raw columns to carry along (such as ``line_no``).
+    """
+    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in STAGED_SONGS.fields], *extra)
 
 
 # ---------------------------------------------------------------- welfare feeds

@@ -49,7 +49,11 @@ def match_exact(play_rows: DataFrame, match_keys: DataFrame) -> DataFrame:
 
 def fact_plays(raw_log: DataFrame, records: DataFrame) -> DataFrame:
     """Exactly one row per play, with song and artist ids where the catalog matches exactly."""
-    joined = match_exact(plays(raw_log), song_match_keys(records))
+    return fact_from_matches(match_exact(plays(raw_log), song_match_keys(records)))
+
+
+def fact_from_matches(joined: DataFrame) -> DataFrame:
+    """Fact rows (hashed play key, year and month) from plays carrying song and artist ids."""
     return joined.select(
         play_key(F.col("session_id"), F.col("item_in_session"), F.col("start_time")).alias("songplay_id"),
         "start_time", "user_id", "level", "song_id", "artist_id", "session_id",
@@ -69,19 +73,23 @@ def match_whole_seconds(play_rows: DataFrame, records: DataFrame) -> DataFrame:
     return rows.join(catalog, ["song", "artist", "_secs"], "left").drop("_secs")
 
 
-def _fanout_rows(raw_log: DataFrame, records: DataFrame) -> DataFrame:
-    return match_whole_seconds(plays(raw_log), records)
-
-
 def fact_plays_sequential(raw_log: DataFrame, records: DataFrame) -> DataFrame:
     """One row per play and whole-second catalog hit, keyed 0 ... n-1 without gaps."""
-    rows = _fanout_rows(raw_log, records).select(*[c for c in FANOUT_COLUMNS if c != "songplay_id"])
+    return sequential_fact_from_plays(plays(raw_log), records)
+
+
+def sequential_fact_from_plays(play_rows: DataFrame, records: DataFrame) -> DataFrame:
+    rows = match_whole_seconds(play_rows, records).select(*FANOUT_COLUMNS[1:])
     return sequential_key(rows, "songplay_id", start=0)
 
 
 def fact_plays_hashed(raw_log: DataFrame, records: DataFrame) -> DataFrame:
     """The whole-second fan-out rows keyed by MD5 of session id and start second (repeats kept)."""
-    rows = _fanout_rows(raw_log, records)
+    return hashed_fact_from_plays(plays(raw_log), records)
+
+
+def hashed_fact_from_plays(play_rows: DataFrame, records: DataFrame) -> DataFrame:
+    rows = match_whole_seconds(play_rows, records)
     key = md5_key(F.col("session_id"), F.date_format("start_time", SECOND_FORMAT))
     return rows.select(key.alias("songplay_id"), *FANOUT_COLUMNS[1:])
 
@@ -93,13 +101,15 @@ def fact_plays_matched(raw_log: DataFrame, records: DataFrame) -> DataFrame:
     names; a play matching two song ids gives two rows. ``location`` is the
     listener's and ``artist_location`` the artist's.
     """
-    songs = dim_songs(records)
-    artists = dim_artists(records)
+    return matched_fact_from_plays(plays(raw_log), dim_songs(records), dim_artists(records))
+
+
+def matched_fact_from_plays(play_rows: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
     catalog = songs.join(artists, "artist_id").select(
         F.col("title").alias("song"), F.col("name").alias("artist"), "song_id", "artist_id",
         F.col("location").alias("artist_location"),
     )
-    joined = plays(raw_log).join(catalog, ["song", "artist"], "inner")
+    joined = play_rows.join(catalog, ["song", "artist"], "inner")
     return joined.select(
         "start_time", "user_id", "level", "song_id", "artist_id", "session_id",
         "item_in_session", "location", "artist_location", "user_agent",
@@ -118,7 +128,12 @@ def dim_users_current(raw_log: DataFrame) -> DataFrame:
 
 def dim_users_distinct(raw_log: DataFrame) -> DataFrame:
     """Distinct (user, names, gender, level) combinations among plays."""
-    return user_plays(raw_log).select("user_id", "first_name", "last_name", "gender", "level").distinct()
+    return users_distinct_from_plays(plays(raw_log))
+
+
+def users_distinct_from_plays(play_rows: DataFrame) -> DataFrame:
+    users = play_rows.where(F.col("user_id").isNotNull())
+    return users.select("user_id", "first_name", "last_name", "gender", "level").distinct()
 
 
 def time_rows(start_times: DataFrame) -> DataFrame:

@@ -1,0 +1,17 @@
+"""Writers: Parquet tables (plain, partitioned, clustered), quoted CSV, catalog tables."""
+
+from starloom.sinks.tables import (
+    create_table,
+    drop_table,
+    insert_into,
+    overwrite_partitions,
+    replace_path,
+    reset_namespace,
+    write_csv_quoted,
+    write_table,
+)
+
+__all__ = [
+    "create_table", "drop_table", "insert_into", "overwrite_partitions", "replace_path",
+    "reset_namespace", "write_csv_quoted", "write_table",
+]

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.schemas import LISTEN_CSV_RAW, LISTEN_LOG_RAW, SONG_FILE_RAW
-from starloom.session import use_utc
+from starloom.session import path_exists, use_utc
 
 
 
@@ -111,13 +111,6 @@ def daily_log_paths(start: dt.date, end: dt.date) -> dict[str, list[str]]:
     return months
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def read_log_period(spark: SparkSession, root: str, start: dt.date, end: dt.date) -> DataFrame:
     """Raw log lines of the daily files whose name date lies in ``[start, end]``.
 
@@ -129,7 +122,7 @@ def read_log_period(spark: SparkSession, root: str, start: dt.date, end: dt.date
     use_utc(spark)
     base = root.rstrip("/")
     months = daily_log_paths(start, end)
-    folders = [f"{base}/{m}" for m in months if _exists(spark, f"{base}/{m}")]
+    folders = [f"{base}/{m}" for m in months if path_exists(spark, f"{base}/{m}")]
     names = [n for m, ns in months.items() for n in ns]
     if not folders or start > end:
         empty = spark.createDataFrame([], LISTEN_LOG_RAW)

@@ -273,7 +273,8 @@ def gap_sessions_from_plays(user_ts: DataFrame, gap_ms: int = GAP_MS) -> DataFra
     rows = rows.join(summary, ["user_id", "_chunk"])
     prev = F.coalesce(F.col("_prev"), F.col("_prev_chunk_last"))
     rows = rows.withColumn("_start", F.when(prev.isNull() | (F.col("ts") - prev > gap_ms), F.col("ts")))
-    upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A range frame includes plays tied on ts, so ties cannot see themselves before their start.
+    upto = in_chunk.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("_open", F.max("_start").over(upto))
     starts = rows.groupBy("user_id", "_chunk").agg(F.max("_start").alias("_chunk_start"))
     carried = starts.select(

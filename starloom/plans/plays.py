@@ -1,16 +1,21 @@
 """The listening log as actions and plays.
 
 A page action is identified by ``(sessionId, itemInSession, ts)``. Exact
-repeats and late re-deliveries of one action are kept once: the line from
-the earliest file wins (then the smallest values), a deterministic choice
-computed as one aggregate, so the hot user costs one partial row per task.
-A play is an action whose page is exactly ``NextSong``; the page filter runs
-before the de-duplication and pushes into the Parquet scan.
+repeats and late re-deliveries of one action are kept once: the line
+delivered first wins, i.e. the earliest file and, within it, the earliest
+line. When the source exposes each line's position (Parquet's
+``_metadata.row_index``) the pick is a ``row_number()`` over the action key,
+which Catalyst prunes through, so a query reading three columns scans and
+shuffles three columns; otherwise the smallest line by value breaks ties.
+The action key is nearly unique, so this partitioning has no hot key. A play
+is an action whose page is exactly ``NextSong``; the page filter runs before
+the de-duplication and pushes into the Parquet scan.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions import epoch_ms_to_second, epoch_ms_to_timestamp
@@ -18,25 +23,42 @@ from starloom.operators.merge import first_per_key
 from starloom.plans.staging import conform_log_columns
 
 ACTION_KEY = ["session_id", "item_in_session", "ts"]
+LINE_POS = "line_pos"
 PLAY_PAGE = "NextSong"
 
 
+def _line_position(raw: DataFrame) -> Column | None:
+    """Position of each line in its stored file, when the source can tell."""
+    try:
+        raw.select(F.col("_metadata.row_index"))
+    except AnalysisException:
+        return None
+    return F.col("_metadata.row_index")
+
+
 def conform_log(raw: DataFrame) -> DataFrame:
     """Raw log rows with typed snake-case columns plus ``start_time`` and ``event_time``.
 
     ``user_id`` is null for an empty user id; ``start_time`` is ``ts``
-    truncated to the second, ``event_time`` keeps the milliseconds.
+    truncated to the second, ``event_time`` keeps the milliseconds. When the
+    source exposes line positions they are kept as ``line_pos``.
     """
     typed = conform_log_columns(raw)
-    return raw.select(*[v.alias(k) for k, v in typed.items()]).select(
-        "*",
+    pos = _line_position(raw)
+    extra = [pos.alias(LINE_POS)] if pos is not None else []
+    return raw.select(*[v.alias(k) for k, v in typed.items()], *extra).select(
+        *[c for c in typed] + ([LINE_POS] if extra else []),
         epoch_ms_to_second(F.col("ts")).alias("start_time"),
         epoch_ms_to_timestamp(F.col("ts")).alias("event_time"),
     )
 
 
 def distinct_actions(log: DataFrame) -> DataFrame:
-    """One row per action key: the line delivered in the earliest file."""
+    """One row per action key: the line delivered first."""
+    if LINE_POS in log.columns:
+        first = Window.partitionBy(*ACTION_KEY).orderBy("source_file", LINE_POS)
+        ranked = log.withColumn("_rank", F.row_number().over(first))
+        return ranked.where(F.col("_rank") == 1).drop("_rank", LINE_POS)
     return first_per_key(log, ACTION_KEY, ["source_file"])
 
 
@@ -58,7 +80,7 @@ def user_plays(raw: DataFrame) -> DataFrame:
 def plays_from_staged(staged: DataFrame) -> DataFrame:
     """Plays from rows already in the staged event schema (snake case, typed)."""
     rows = staged.where(F.col("page") == PLAY_PAGE).select(
-        *[c for c in staged.columns],
+        *staged.columns,
         epoch_ms_to_second(F.col("ts")).alias("start_time"),
         epoch_ms_to_timestamp(F.col("ts")).alias("event_time"),
     )

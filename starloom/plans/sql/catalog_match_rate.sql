@@ -1,13 +1,12 @@
 WITH plays AS (
-  -- one row per (sessionId, itemInSession, ts) among NextSong rows: earliest file, then smallest values
+  -- one row per (sessionId, itemInSession, ts) among NextSong rows: the line delivered first
   SELECT artist, auth, firstName AS first_name, gender, CAST(itemInSession AS INTEGER) AS item_in_session,
     lastName AS last_name, length, level, location, method, page, CAST(sessionId AS INTEGER) AS session_id,
     song, CAST(status AS INTEGER) AS status, ts, userAgent AS user_agent,
     CASE WHEN userId = '' THEN NULL ELSE TRY_CAST(userId AS INTEGER) END AS user_id,
     make_timestamp((ts // 1000) * 1000000) AS start_time, make_timestamp(ts * 1000) AS event_time, source_file
-  FROM listen_log WHERE page = 'NextSong'
-  QUALIFY row_number() OVER (PARTITION BY sessionId, itemInSession, ts
-    ORDER BY source_file, artist NULLS FIRST, auth NULLS FIRST, firstName NULLS FIRST, gender NULLS FIRST, lastName NULLS FIRST, length NULLS FIRST, level NULLS FIRST, location NULLS FIRST, method NULLS FIRST, page NULLS FIRST, registration NULLS FIRST, song NULLS FIRST, status NULLS FIRST, userAgent NULLS FIRST, CASE WHEN userId = '' THEN NULL ELSE TRY_CAST(userId AS INTEGER) END NULLS FIRST) = 1
+  FROM (SELECT *, row_number() OVER () AS line_pos FROM listen_log) WHERE page = 'NextSong'
+  QUALIFY row_number() OVER (PARTITION BY sessionId, itemInSession, ts ORDER BY source_file, line_pos) = 1
 ),
 match_keys AS (
   SELECT title, artist_name, duration,

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom.functions import (
     browser,
@@ -67,7 +68,7 @@ def _log_rows(spark, rows):
                  sessionId=1, ts=1541106106796, userId="5", source_file="log_data/2018/11/2018-11-01-events.json")
         d.update(r)
         data.append(tuple(d[c] for c in LISTEN_LOG_RAW.fieldNames()) + (d["source_file"],))
-    schema = LISTEN_LOG_RAW.add("source_file", "string")
+    schema = T.StructType(LISTEN_LOG_RAW.fields + [T.StructField("source_file", T.StringType())])
     return spark.createDataFrame(data, schema)
 
 

@@ -196,7 +196,14 @@ def churn_risk_model(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- lookup tables
 def listening_extract(spark: SparkSession, root: str) -> DataFrame:
-    return lookups.listening_extract(_t(spark, root).listen_csv)
+    """Write the extract as quoted CSV to a fresh folder and return it as read back."""
+    from starloom.session import scratch_path
+    from starloom.sinks.tables import write_csv_quoted
+    from starloom.sources.files import read_quoted_csv
+
+    path = scratch_path(spark, "extract")
+    write_csv_quoted(lookups.listening_extract(_t(spark, root).listen_csv), path)
+    return read_quoted_csv(spark, path, lookups.EXTRACT_COLUMNS)
 
 
 def plays_by_session(spark: SparkSession, root: str) -> DataFrame:

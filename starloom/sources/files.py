@@ -133,3 +133,21 @@ def read_log_period(spark: SparkSession, root: str, start: dt.date, end: dt.date
         .json(folders)
     )
     return df.select(*LISTEN_LOG_RAW.fieldNames(), _relative_path(base).alias("source_file"))
+
+
+def read_quoted_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """A CSV written with a header and quoted fields, every column read back as text.
+
+    Quoted empty fields come back as empty strings; nothing is trimmed.
+    """
+    schema = ", ".join(f"`{c}` string" for c in columns)
+    df = (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("encoding", "UTF-8")
+        .csv(path)
+    )
+    return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns])

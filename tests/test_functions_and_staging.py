@@ -129,3 +129,21 @@ def test_stage_breakdown_normalises_state(spark):
     staged = stage_breakdown(raw)
     assert sorted((r.city_code, r.state_iso) for r in staged.rows.collect()) == [(1, "SP"), (3, "RJ")]
     assert [r.reason for r in staged.rejects.collect()] == ["state not two letters"]
+
+
+def test_quoted_csv_round_trip_keeps_text_exactly(spark, scratch):
+    from pathlib import Path
+
+    from starloom.sinks.tables import write_csv_quoted
+    from starloom.sources.files import read_quoted_csv
+
+    rows = [('He said "hi", twice', "  padded  ", ""), ("Ã© mis-encoded", "Zoë, São Paulo", "plain"), ("", "", "x")]
+    df = spark.createDataFrame(rows, "a string, b string, c string")
+    path = f"{scratch}/extract"
+    write_csv_quoted(df.coalesce(1), path)
+    text = "".join(p.read_text(encoding="utf-8") for p in sorted(Path(path).glob("part-*.csv")))
+    lines = text.splitlines()
+    assert lines[0] == '"a","b","c"'
+    assert '"He said ""hi"", twice","  padded  ",""' in lines
+    back = read_quoted_csv(spark, path, ["a", "b", "c"])
+    assert sorted(map(tuple, back.collect())) == sorted(rows)

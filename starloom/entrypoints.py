@@ -232,8 +232,13 @@ def song_listeners(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- quality and audits
 def check_non_empty(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of the five star tables; raises naming every empty table."""
+    from starloom.operators.quality import raise_on_failure
+
     t = _t(spark, root)
-    return checks.check_non_empty(t.listen_log, t.song_files)
+    results = checks.check_non_empty(t.listen_log, t.song_files)
+    results = spark.createDataFrame(results.collect(), results.schema)
+    return raise_on_failure(results)
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:

@@ -178,6 +178,14 @@ def play_gaps(spark: SparkSession, root: str) -> DataFrame:
     return listening.play_gaps(_t(spark, root).listen_log)
 
 
+def monthly_listener_churn(spark: SparkSession, root: str) -> DataFrame:
+    return listening.monthly_listener_churn(_t(spark, root).listen_log)
+
+
+def artist_reach_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return listening.artist_reach_by_state(_t(spark, root).listen_log)
+
+
 def approx_daily_listeners(spark: SparkSession, root: str) -> DataFrame:
     return sketches.approx_daily_listeners(_t(spark, root).listen_log)
 

@@ -297,3 +297,38 @@ def gap_sessions_from_plays(user_ts: DataFrame, gap_ms: int = GAP_MS) -> DataFra
 def gap_sessions(raw_log: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
     """Gap-based listening sessions over the whole log (plays with a user)."""
     return gap_sessions_from_plays(user_plays(raw_log).select("user_id", "ts"), gap_ms)
+
+
+def monthly_listener_churn(raw_log: DataFrame) -> DataFrame:
+    """Per month: listeners with a play, how many also play the next month, and the churn rate.
+
+    The last month of the log has no next month to look at, so its retained
+    count and churn rate are null. One row per (user, month) is kept before
+    the self-join, so the join key (user, month) has no hot value.
+    """
+    months = user_plays(raw_log).select(
+        "user_id", (F.year("start_time") * 12 + F.month("start_time") - 1).alias("_m")
+    ).distinct()
+    last = months.agg(F.max("_m").alias("_last"))
+    nxt = months.select("user_id", (F.col("_m") - 1).alias("_m"), F.lit(True).alias("_back"))
+    per_month = months.join(nxt, ["user_id", "_m"], "left").groupBy("_m").agg(
+        F.count(F.lit(1)).alias("listeners"), F.count("_back").alias("_retained")
+    )
+    # ``last`` is a single row; join it on a constant key.
+    out = per_month.withColumn("_one", F.lit(1)).join(F.broadcast(last.withColumn("_one", F.lit(1))), "_one")
+    is_last = F.col("_m") == F.col("_last")
+    return out.select(
+        (F.col("_m") / 12).cast("int").alias("year"),
+        (F.col("_m") % 12 + 1).cast("int").alias("month"),
+        "listeners",
+        F.when(~is_last, F.col("_retained")).alias("retained_next_month"),
+        F.when(~is_last, 1 - F.col("_retained") / F.col("listeners")).alias("churn_rate"),
+    )
+
+
+def artist_reach_by_state(raw_log: DataFrame) -> DataFrame:
+    """Plays and distinct listeners of each artist per listener state (null state kept)."""
+    p = plays(raw_log).where(F.col("artist").isNotNull())
+    return p.groupBy("artist", state_of_location(F.col("location")).alias("state")).agg(
+        F.count(F.lit(1)).alias("plays"), F.count_distinct("user_id").alias("listeners")
+    )

@@ -3,7 +3,7 @@
 Top-k queries rank with ``rank()`` and filter on it, which Spark plans as a
 ``WindowGroupLimit`` before the shuffle, so each task forwards only its local
 top rows per group. Per-user sequences (level spells) are cut into
-(user, day) chunks and stitched back with chunk summaries, so the heaviest
+(user, hour) chunks and stitched back with chunk summaries, so the heaviest
 user never becomes one task.
 """
 
@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from starloom.functions import browser, platform, state_of_location, weekday_sunday0
 from starloom.plans.plays import PLAY_PAGE, log_actions, plays, user_plays
 
+# Per-user sequences are processed in chunks of this many milliseconds of event time.
+CHUNK_MS = 3_600_000
+
 
 def plays_by_hour_weekday(raw_log: DataFrame) -> DataFrame:
     """Plays, listeners and paid plays by weekday (Sunday = 0) and UTC hour."""
@@ -89,13 +92,14 @@ def user_level_history(raw_log: DataFrame) -> DataFrame:
     """Slowly changing user dimension: one row per spell of a subscription level.
 
     Rows of a user are ordered by (ts, session_id, item_in_session). Level
-    changes are found inside (user, day) chunks, and each chunk's first row is
-    compared with the previous chunk's last row through a window over one
-    summary row per chunk, so no window ever holds all rows of one user.
+    changes are found inside (user, hour) chunks, and each chunk's first row
+    is compared with the previous chunk's last row through a window over one
+    summary row per chunk, so no window ever holds all rows of one user: a
+    user with a third of all rows is spread over as many tasks as hours.
     """
     a = log_actions(raw_log).where(F.col("user_id").isNotNull()).select(
         "user_id", "ts", "session_id", "item_in_session", "level", "first_name", "last_name",
-        F.to_date("event_time").alias("_chunk"),
+        F.floor(F.col("ts") / CHUNK_MS).alias("_chunk"),
     )
     order = ["ts", "session_id", "item_in_session"]
     in_chunk = Window.partitionBy("user_id", "_chunk").orderBy(*order)
@@ -257,12 +261,13 @@ def gap_sessions_from_plays(user_ts: DataFrame, gap_ms: int = GAP_MS) -> DataFra
 
     ``user_ts`` holds one row per play with ``user_id`` and ``ts`` (epoch
     milliseconds). A gap of exactly ``gap_ms`` stays in the session. Rows are
-    cut into (user, day) chunks: gaps and running session starts are computed
-    inside a chunk, and each chunk learns the previous chunk's last play and
-    last session start from a window over one summary row per chunk. So a
-    user holding a third of all plays is spread over as many tasks as days.
+    cut into (user, hour) chunks: gaps and running session starts are
+    computed inside a chunk, and each chunk learns the previous chunk's last
+    play and last session start from a window over one summary row per chunk.
+    So a user holding a third of all plays is spread over as many tasks as
+    hours.
     """
-    rows = user_ts.select("user_id", "ts", F.to_date(F.timestamp_millis("ts")).alias("_chunk"))
+    rows = user_ts.select("user_id", "ts", F.floor(F.col("ts") / CHUNK_MS).alias("_chunk"))
     in_chunk = Window.partitionBy("user_id", "_chunk").orderBy("ts")
     rows = rows.withColumn("_prev", F.lag("ts").over(in_chunk))
     by_chunk = Window.partitionBy("user_id").orderBy("_chunk")

@@ -13,6 +13,7 @@ from starloom.operators.layout import read_lookup, write_lookup_table
 from starloom.operators.sequence import sequential_key
 from starloom.plans import catalog as cat
 from starloom.plans import lookups, star
+from starloom.plans.plays import plays
 from starloom.plans.staging import stage_breakdown, stage_payments
 from starloom.schemas import BENEFIT_COUNTS
 from starloom.sinks import tables as sink
@@ -122,15 +123,17 @@ def gated_load(spark: SparkSession, raw_log: DataFrame, records: DataFrame, serv
     and :class:`QualityCheckError` is raised. Returns the check rows.
     """
     served, staging = served_root.rstrip("/"), staging_root.rstrip("/")
+    play_rows = plays(raw_log).persist()
     candidates = {
-        "songplays": (star.fact_plays(raw_log, records), ["songplay_id"]),
-        "users": (star.dim_users_current(raw_log), ["user_id"]),
+        "songplays": (star.fact_from_matches(star.match_exact(play_rows, cat.song_match_keys(records))), ["songplay_id"]),
+        "users": (star.users_current_from_plays(play_rows), ["user_id"]),
         "songs": (cat.dim_songs(records), ["song_id"]),
         "artists": (cat.dim_artists(records), ["artist_id"]),
-        "time": (star.dim_time(raw_log), ["start_time"]),
+        "time": (star.time_rows(play_rows), ["start_time"]),
     }
     for name, (df, _) in candidates.items():
         sink.write_table(df, f"{staging}/{name}")
+    play_rows.unpersist()
     staged = {name: spark.read.parquet(f"{staging}/{name}") for name in candidates}
     results = q.union_all(
         [q.check_non_empty(staged)]

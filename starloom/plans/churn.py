@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.plans.plays import log_actions
+from starloom.session import materialize
 
 CANCEL_PAGE = "Cancellation Confirmation"
 DEFAULT_CUTOFF = dt.datetime(2018, 12, 15, tzinfo=dt.timezone.utc)
@@ -70,7 +71,8 @@ def churn_risk(raw_log: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF, holdout
     users = status.where((F.col("_first_ts") < cutoff_ms) & (F.col("_cancelled_before") == 0)).select(
         "user_id", (F.col("_cancelled_after") > 0).cast("int").alias("label")
     )
-    data = users.join(_features(actions, cutoff_ms), "user_id").fillna(0.0)
+    # One row per user: small, and read by every training iteration, so keep it cached.
+    data = users.join(_features(actions, cutoff_ms), "user_id").fillna(0.0).persist()
     feature_cols = [c for c in data.columns if c.startswith("f_")]
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=feature_cols, outputCol="raw_features"),
@@ -94,7 +96,9 @@ def churn_risk(raw_log: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF, holdout
         auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(
             holdout.withColumn("label", F.col("label").cast("double"))
         )
-    return ChurnResult(scores.drop("_holdout"), auc)
+    scores = materialize(scores.drop("_holdout"))
+    data.unpersist()
+    return ChurnResult(scores, auc)
 
 
 def churn_risk_model(raw_log: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:

@@ -10,43 +10,59 @@ from pyspark.sql import types as T
 
 from starloom.operators.quality import union_all
 from starloom.plans.plays import PLAY_PAGE
+from starloom.session import spread
+
+
+def _as_text(field: T.StructField):
+    """The column as text, with values Spark counts as equal (0.0 and -0.0) made equal."""
+    c = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+        c = F.when(c == 0, F.lit(0.0).cast(field.dataType)).otherwise(c)
+    return c.cast("string")
 
 
 def profile_table(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column: rows, nulls, empty strings, exact distinct values, longest text,
-    and the table's repeated rows. All column figures come from one aggregation."""
-    exprs = [F.count(F.lit(1)).alias("_rows")]
-    for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
-        is_text = isinstance(f.dataType, T.StringType)
-        exprs += [
-            F.count_if(c.isNull()).alias(f"{f.name}__nulls"),
-            (F.count_if(c == "") if is_text else F.lit(None).cast("bigint")).alias(f"{f.name}__empty"),
-            F.count_distinct(c).alias(f"{f.name}__distinct"),
-            (F.max(F.char_length(c)) if is_text else F.lit(None).cast("int")).alias(f"{f.name}__maxlen"),
-        ]
-    stats = df.agg(*exprs)
+    and the table's repeated rows.
+
+    The table is unpivoted to (column, value-as-text) pairs and counted per
+    pair; combining map-side, only each task's distinct pairs are shuffled,
+    and the per-column figures are one small aggregation over those counts.
+    """
+    df = spread(df)
+    fields = df.schema.fields
+    pairs = df.select(
+        F.explode(
+            F.array(*[
+                F.struct(F.lit(i).alias("col"), _as_text(f).alias("value")) for i, f in enumerate(fields)
+            ])
+        ).alias("p")
+    ).select("p.col", "p.value")
+    counted = pairs.groupBy("col", "value").agg(F.count(F.lit(1)).alias("n"))
+    per_column = counted.groupBy("col").agg(
+        F.sum("n").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+        F.coalesce(F.sum(F.when(F.col("value") == "", F.col("n"))), F.lit(0)).alias("empty"),
+        F.count("value").alias("distinct_values"),
+        F.max(F.char_length("value")).alias("longest"),
+    )
+    names = F.array(*[F.lit(f.name) for f in fields])
+    is_text = F.array(*[F.lit(isinstance(f.dataType, T.StringType)) for f in fields])
     distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("_distinct_rows"))
-    # Both sides are single-row aggregates; join them on a constant key.
-    stats = stats.withColumn("_one", F.lit(1)).join(distinct_rows.withColumn("_one", F.lit(1)), "_one")
-    entries = [
-        F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.col(f"`{f.name}__nulls`").alias("nulls"),
-            F.col(f"`{f.name}__empty`").alias("empty_strings"),
-            F.col(f"`{f.name}__distinct`").alias("distinct_values"),
-            F.col(f"`{f.name}__maxlen`").cast("int").alias("max_length"),
-        )
-        for f in df.schema.fields
-    ]
-    return stats.select(
+    # ``distinct_rows`` is a single row; join it on a constant key.
+    joined = per_column.withColumn("_one", F.lit(1)).join(
+        F.broadcast(distinct_rows.withColumn("_one", F.lit(1))), "_one"
+    )
+    text = F.element_at(is_text, F.col("col") + 1)
+    return joined.select(
         F.lit(table_name).alias("table_name"),
-        F.col("_rows").alias("rows"),
-        (F.col("_rows") - F.col("_distinct_rows")).alias("repeated_rows"),
-        F.explode(F.array(*entries)).alias("e"),
-    ).select(
-        "table_name", "e.column_name", "rows", "e.nulls", "e.empty_strings",
-        "e.distinct_values", "e.max_length", "repeated_rows",
+        F.element_at(names, F.col("col") + 1).alias("column_name"),
+        F.col("rows").cast("bigint").alias("rows"),
+        F.col("nulls").cast("bigint").alias("nulls"),
+        F.when(text, F.col("empty")).cast("bigint").alias("empty_strings"),
+        F.col("distinct_values").cast("bigint").alias("distinct_values"),
+        F.when(text, F.col("longest")).cast("int").alias("max_length"),
+        (F.col("rows") - F.col("_distinct_rows")).cast("bigint").alias("repeated_rows"),
     )
 
 

@@ -119,8 +119,12 @@ def matched_fact_from_plays(play_rows: DataFrame, songs: DataFrame, artists: Dat
 
 def dim_users_current(raw_log: DataFrame) -> DataFrame:
     """One row per user: names from the first play, level from the last (a later null wins)."""
+    return users_current_from_plays(user_plays(raw_log))
+
+
+def users_current_from_plays(play_rows: DataFrame) -> DataFrame:
     merged = upsert_columns(
-        None, user_plays(raw_log), ["user_id"], PLAY_ORDER,
+        None, play_rows.where(F.col("user_id").isNotNull()), ["user_id"], PLAY_ORDER,
         kept=["first_name", "last_name", "gender"], updated=["level"],
     )
     return merged.select("user_id", "first_name", "last_name", "gender", "level")

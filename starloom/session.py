@@ -64,3 +64,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
+    """Repartition ``df`` only when it has fewer partitions than the cluster can run at once.
+
+    Used before CPU-heavy map-side work (such as expanding every column for
+    exact distinct counts). Large inputs are already split into many scan
+    tasks, so this is a no-op for them and adds no shuffle.
+    """
+    target = minimum or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

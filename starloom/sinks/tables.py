@@ -20,15 +20,23 @@ def write_table(
     path: str,
     mode: str = "overwrite",
     partition_by: Sequence[str] = (),
-    cluster: bool = False,
+    cluster: bool | str = False,
 ) -> None:
     """Write ``df`` as Parquet, optionally partitioned.
 
-    With ``cluster`` the rows are first shuffled on the partition columns so
-    each output folder gets few files; ``rebalance`` lets AQE split a folder
-    that holds a skewed share of the rows instead of sending it to one task.
+    ``cluster`` shuffles rows on the partition columns first so each output
+    folder gets few files:
+
+    * ``True`` or ``"rebalance"``: AQE sizes the write tasks, splitting a
+      folder that holds a skewed share of the rows (facts by month);
+    * ``"hash"``: every core writes a share of the folders, each folder from
+      one task. For small tables with very many folders (a catalog by year
+      and artist), where AQE would merge everything into one writer.
     """
-    if partition_by and cluster:
+    if partition_by and cluster == "hash":
+        writers = df.sparkSession.sparkContext.defaultParallelism
+        df = df.repartition(writers, *partition_by)
+    elif partition_by and cluster:
         df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:

@@ -42,14 +42,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the reliable checkpoint folder and read it back.
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
 
-    Used where a later stage must see exactly the same partitions and row
-    placement as an earlier count (gap-free keys), and before overwriting a
-    table that the new contents were read from.
+    This cuts the lineage: later stages read fixed values (for example
+    row ids drawn once for gap-free keys) and a lost executor costs a re-read,
+    not a recomputation of the whole plan. The plan runs exactly once.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "table")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

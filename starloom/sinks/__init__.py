@@ -4,6 +4,7 @@ from starloom.sinks.tables import (
     create_table,
     drop_table,
     insert_into,
+    load_table,
     overwrite_partitions,
     replace_path,
     reset_namespace,
@@ -12,6 +13,6 @@ from starloom.sinks.tables import (
 )
 
 __all__ = [
-    "create_table", "drop_table", "insert_into", "overwrite_partitions", "replace_path",
+    "create_table", "drop_table", "insert_into", "load_table", "overwrite_partitions", "replace_path",
     "reset_namespace", "write_csv_quoted", "write_table",
 ]

@@ -111,3 +111,18 @@ def insert_into(df: DataFrame, table: str, overwrite: bool = False) -> None:
     (``insertInto`` itself is positional)."""
     target = df.sparkSession.table(table).columns
     df.select(*target).write.insertInto(table, overwrite=overwrite)
+
+
+def load_table(
+    spark: SparkSession, table: str, source: DataFrame | str, args: dict | None = None,
+    overwrite: bool = False,
+) -> None:
+    """Load a catalog table from a DataFrame or from a caller-supplied ``SELECT``.
+
+    SQL text is run with bound parameters (``args``), never by string
+    formatting. Rows are aligned to the table's columns by name; with
+    ``overwrite`` the table is emptied first (a fact reload), otherwise rows
+    are appended (a dimension load).
+    """
+    df = spark.sql(source, args=args) if isinstance(source, str) else source
+    insert_into(df, table, overwrite=overwrite)

@@ -5,6 +5,7 @@ from starloom.sources.files import (
     read_catalog_first_records,
     read_catalog_json,
     read_events_csv,
+    read_json_by_paths,
     read_log_json,
     read_log_period,
 )
@@ -12,5 +13,5 @@ from starloom.sources.tables import InputTables, read_table
 
 __all__ = [
     "InputTables", "daily_log_paths", "read_catalog_first_records", "read_catalog_json",
-    "read_events_csv", "read_log_json", "read_log_period", "read_table",
+    "read_events_csv", "read_json_by_paths", "read_log_json", "read_log_period", "read_table",
 ]

@@ -151,3 +151,23 @@ def read_quoted_csv(spark: SparkSession, path: str, columns: list[str]) -> DataF
         .csv(path)
     )
     return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns])
+
+
+def read_json_by_paths(
+    spark: SparkSession, root: str, columns: list[tuple[str, str, str]], glob: str = "*.json"
+) -> DataFrame:
+    """JSON-lines files read through one JSON path per output column.
+
+    ``columns`` lists ``(name, json_path, type)``, for example
+    ``("user_id", "$.userId", "string")``. Each line is parsed once into a
+    variant; a path that is missing or does not convert gives null, and a
+    line that is not JSON gives a row of nulls rather than failing the load.
+    """
+    use_utc(spark)
+    lines = spark.read.text(root, recursiveFileLookup=True, pathGlobFilter=glob).select(
+        F.try_parse_json("value").alias("_v"), _relative_path(root).alias("source_file")
+    )
+    return lines.select(
+        *[F.try_variant_get("_v", path, dtype).alias(name) for name, path, dtype in columns],
+        "source_file",
+    )

@@ -9,8 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.jobs import other_jobs
+from starloom.operators.quality import raise_on_failure
 from starloom.plans import catalog, checks, churn, listening, lookups, profiling, sketches, star, staging, welfare
+from starloom.session import scratch_path
+from starloom.sinks.tables import write_csv_quoted, write_table
 from starloom.sources import InputTables
+from starloom.sources.files import read_quoted_csv
 
 
 def _t(spark: SparkSession, root: str) -> InputTables:
@@ -205,10 +210,6 @@ def churn_risk_model(spark: SparkSession, root: str) -> DataFrame:
 # ---- lookup tables
 def listening_extract(spark: SparkSession, root: str) -> DataFrame:
     """Write the extract as quoted CSV to a fresh folder and return it as read back."""
-    from starloom.session import scratch_path
-    from starloom.sinks.tables import write_csv_quoted
-    from starloom.sources.files import read_quoted_csv
-
     path = scratch_path(spark, "extract")
     write_csv_quoted(lookups.listening_extract(_t(spark, root).listen_csv), path)
     return read_quoted_csv(spark, path, lookups.EXTRACT_COLUMNS)
@@ -241,8 +242,6 @@ def song_listeners(spark: SparkSession, root: str) -> DataFrame:
 # ---- quality and audits
 def check_non_empty(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the five star tables; raises naming every empty table."""
-    from starloom.operators.quality import raise_on_failure
-
     t = _t(spark, root)
     results = checks.check_non_empty(t.listen_log, t.song_files)
     results = spark.createDataFrame(results.collect(), results.schema)
@@ -327,29 +326,19 @@ def spending_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- jobs over the stored tables (outputs go to a fresh folder under the checkpoint folder)
 def job_benefit_mart(spark: SparkSession, root: str) -> DataFrame:
-    from starloom.jobs.other_jobs import job_benefit_mart as run
-    from starloom.session import scratch_path
-
     t = _t(spark, root)
-    return run(spark, t.city_payments, t.benefit_breakdown, scratch_path(spark, "benefit-mart"))
+    return other_jobs.job_benefit_mart(spark, t.city_payments, t.benefit_breakdown, scratch_path(spark, "benefit-mart"))
 
 
 def gated_load(spark: SparkSession, root: str) -> DataFrame:
-    from starloom.jobs.other_jobs import gated_load as run
-    from starloom.session import scratch_path
-
     t = _t(spark, root)
     base = scratch_path(spark, "gated")
-    return run(spark, t.listen_log, t.song_files, f"{base}/served", f"{base}/staging")
+    return other_jobs.gated_load(spark, t.listen_log, t.song_files, f"{base}/served", f"{base}/staging")
 
 
 def reload_period(spark: SparkSession, root: str) -> DataFrame:
     """Load the whole fact partitioned by month, then reload the default period."""
-    from starloom.jobs.other_jobs import reload_period as run
-    from starloom.session import scratch_path
-    from starloom.sinks.tables import write_table
-
     t = _t(spark, root)
     table = f"{scratch_path(spark, 'reload')}/songplays"
     write_table(star.fact_plays(t.listen_log, t.song_files), table, partition_by=("year", "month"), cluster=True)
-    return run(spark, t.listen_log, t.song_files, table)
+    return other_jobs.reload_period(spark, t.listen_log, t.song_files, table)

@@ -18,7 +18,7 @@ from starloom.session import path_exists, use_utc
 
 
 
-def _relative_path(root: str) -> Column:
+def source_file_column(root: str) -> Column:
     """``_metadata.file_path`` with everything up to ``root/`` removed."""
     bare = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:/*", "/", root.rstrip("/"))
     bare = bare.lstrip("/")
@@ -38,7 +38,7 @@ def read_log_json(spark: SparkSession, root: str) -> DataFrame:
         .option("pathGlobFilter", "*.json")
         .json(root)
     )
-    return df.select(*LISTEN_LOG_RAW.fieldNames(), _relative_path(root).alias("source_file"))
+    return df.select(*LISTEN_LOG_RAW.fieldNames(), source_file_column(root).alias("source_file"))
 
 
 def read_catalog_json(spark: SparkSession, root: str) -> DataFrame:
@@ -50,7 +50,7 @@ def read_catalog_json(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     files = (
         spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
-        .select("value", _relative_path(root).alias("source_file"))
+        .select("value", source_file_column(root).alias("source_file"))
     )
     lines = files.select(
         "source_file",
@@ -68,7 +68,7 @@ def read_catalog_first_records(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     files = (
         spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
-        .select("value", _relative_path(root).alias("source_file"))
+        .select("value", source_file_column(root).alias("source_file"))
     )
     rec = F.from_json(F.substring_index(F.ltrim("value"), "\n", 1), SONG_FILE_RAW)
     return files.select("source_file", *[rec[c].alias(c) for c in SONG_FILE_RAW.fieldNames()])
@@ -95,7 +95,7 @@ def read_events_csv(spark: SparkSession, root: str) -> DataFrame:
     )
     return df.select(
         *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in LISTEN_CSV_RAW.fieldNames()],
-        _relative_path(root).alias("source_file"),
+        source_file_column(root).alias("source_file"),
     )
 
 
@@ -132,7 +132,7 @@ def read_log_period(spark: SparkSession, root: str, start: dt.date, end: dt.date
         .option("pathGlobFilter", "{" + ",".join(names) + "}")
         .json(folders)
     )
-    return df.select(*LISTEN_LOG_RAW.fieldNames(), _relative_path(base).alias("source_file"))
+    return df.select(*LISTEN_LOG_RAW.fieldNames(), source_file_column(base).alias("source_file"))
 
 
 def read_quoted_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -165,7 +165,7 @@ def read_json_by_paths(
     """
     use_utc(spark)
     lines = spark.read.text(root, recursiveFileLookup=True, pathGlobFilter=glob).select(
-        F.try_parse_json("value").alias("_v"), _relative_path(root).alias("source_file")
+        F.try_parse_json("value").alias("_v"), source_file_column(root).alias("source_file")
     )
     return lines.select(
         *[F.try_variant_get("_v", path, dtype).alias(name) for name, path, dtype in columns],

@@ -314,15 +314,13 @@ def monthly_listener_churn(raw_log: DataFrame) -> DataFrame:
     months = user_plays(raw_log).select(
         "user_id", (F.year("start_time") * 12 + F.month("start_time") - 1).alias("_m")
     ).distinct()
-    last = months.agg(F.max("_m").alias("_last"))
+    last = months.agg(F.max("_m")).scalar()
     nxt = months.select("user_id", (F.col("_m") - 1).alias("_m"), F.lit(True).alias("_back"))
     per_month = months.join(nxt, ["user_id", "_m"], "left").groupBy("_m").agg(
         F.count(F.lit(1)).alias("listeners"), F.count("_back").alias("_retained")
     )
-    # ``last`` is a single row; join it on a constant key.
-    out = per_month.withColumn("_one", F.lit(1)).join(F.broadcast(last.withColumn("_one", F.lit(1))), "_one")
-    is_last = F.col("_m") == F.col("_last")
-    return out.select(
+    is_last = F.col("_m") == last
+    return per_month.select(
         (F.col("_m") / 12).cast("int").alias("year"),
         (F.col("_m") % 12 + 1).cast("int").alias("month"),
         "listeners",

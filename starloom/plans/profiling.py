@@ -48,13 +48,9 @@ def profile_table(df: DataFrame, table_name: str) -> DataFrame:
     )
     names = F.array(*[F.lit(f.name) for f in fields])
     is_text = F.array(*[F.lit(isinstance(f.dataType, T.StringType)) for f in fields])
-    distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("_distinct_rows"))
-    # ``distinct_rows`` is a single row; join it on a constant key.
-    joined = per_column.withColumn("_one", F.lit(1)).join(
-        F.broadcast(distinct_rows.withColumn("_one", F.lit(1))), "_one"
-    )
+    distinct_rows = df.distinct().agg(F.count(F.lit(1))).scalar()
     text = F.element_at(is_text, F.col("col") + 1)
-    return joined.select(
+    return per_column.select(
         F.lit(table_name).alias("table_name"),
         F.element_at(names, F.col("col") + 1).alias("column_name"),
         F.col("rows").cast("bigint").alias("rows"),
@@ -62,7 +58,7 @@ def profile_table(df: DataFrame, table_name: str) -> DataFrame:
         F.when(text, F.col("empty")).cast("bigint").alias("empty_strings"),
         F.col("distinct_values").cast("bigint").alias("distinct_values"),
         F.when(text, F.col("longest")).cast("int").alias("max_length"),
-        (F.col("rows") - F.col("_distinct_rows")).cast("bigint").alias("repeated_rows"),
+        (F.col("rows") - distinct_rows).cast("bigint").alias("repeated_rows"),
     )
 
 

@@ -191,6 +191,10 @@ def artist_reach_by_state(spark: SparkSession, root: str) -> DataFrame:
     return listening.artist_reach_by_state(_t(spark, root).listen_log)
 
 
+def session_funnel_pages(spark: SparkSession, root: str) -> DataFrame:
+    return listening.session_funnel_pages(_t(spark, root).listen_log)
+
+
 def approx_daily_listeners(spark: SparkSession, root: str) -> DataFrame:
     return sketches.approx_daily_listeners(_t(spark, root).listen_log)
 
@@ -320,6 +324,11 @@ def payments_without_breakdown(spark: SparkSession, root: str) -> DataFrame:
     return welfare.payments_without_breakdown(t.city_payments, t.benefit_breakdown)
 
 
+def benefit_per_family_state(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return welfare.benefit_per_family_state(t.city_payments, t.benefit_breakdown)
+
+
 def spending_rollup(spark: SparkSession, root: str) -> DataFrame:
     return welfare.spending_rollup(_t(spark, root).city_payments)
 

@@ -335,3 +335,34 @@ def artist_reach_by_state(raw_log: DataFrame) -> DataFrame:
     return p.groupBy("artist", state_of_location(F.col("location")).alias("state")).agg(
         F.count(F.lit(1)).alias("plays"), F.count_distinct("user_id").alias("listeners")
     )
+
+
+def session_funnel_pages(raw_log: DataFrame) -> DataFrame:
+    """How listeners reach music: the page path of each session up to its first play, counted.
+
+    Only sessions with a play count. ``path`` joins the pages before the
+    first play in item order with ' > ' (empty when the session opens with a
+    play). Each session contributes only its pre-play actions, so the list
+    built per session is short; sessions are the group key, not users, so the
+    heaviest listener is spread over all of their sessions.
+    """
+    a = log_actions(raw_log).select("session_id", "item_in_session", "page")
+    first_play = (
+        a.where(F.col("page") == PLAY_PAGE)
+        .groupBy("session_id")
+        .agg(F.min("item_in_session").alias("_first"))
+    )
+    before = a.join(first_play, "session_id").where(F.col("item_in_session") < F.col("_first"))
+    paths = before.groupBy("session_id").agg(
+        F.array_join(
+            F.transform(F.sort_array(F.collect_list(F.struct("item_in_session", "page"))), lambda x: x["page"]),
+            " > ",
+        ).alias("path")
+    )
+    per_session = first_play.join(paths, "session_id", "left").select(
+        "session_id", F.coalesce("path", F.lit("")).alias("path")
+    )
+    total = first_play.agg(F.count(F.lit(1))).scalar()
+    return per_session.groupBy("path").agg(F.count(F.lit(1)).alias("sessions")).select(
+        "path", "sessions", (F.col("sessions") / total).alias("share")
+    )

@@ -147,7 +147,30 @@ def spending_rollup(raw_payments: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "benefit_mix_share", "city_spend_per_family", "dim_benefit_amount",
+    "benefit_mix_share", "benefit_per_family_state", "city_spend_per_family", "dim_benefit_amount",
     "dim_value_description", "fact_benefit", "payments_without_breakdown", "spending_audit",
     "spending_rollup", "state_benefit_monthly",
 ]
+
+
+def benefit_per_family_state(raw_payments: DataFrame, raw_breakdown: DataFrame) -> DataFrame:
+    """Benefits paid per family-month, by state and year, over city-months present in both feeds.
+
+    ``benefits`` sums the six counts, ``family_months`` sums the monthly
+    family counts of the same city-months; the ratio is null when no family
+    was paid. Both sides are one row per city-month, so the join cannot fan
+    out.
+    """
+    pay = stage_payments(raw_payments).rows.select(*MONTH_KEY, "family_count")
+    brk = stage_breakdown(raw_breakdown).rows
+    total = sum((F.col(c) for c in BENEFIT_COUNTS[1:]), F.col(BENEFIT_COUNTS[0]))
+    both = brk.select(*MONTH_KEY, "state_iso", total.alias("_benefits")).join(pay, MONTH_KEY)
+    out = both.groupBy("state_iso", _year().alias("year")).agg(
+        F.count_distinct("city_code").alias("cities"),
+        F.sum("_benefits").cast("bigint").alias("benefits"),
+        F.sum("family_count").cast("bigint").alias("family_months"),
+    )
+    return out.withColumn(
+        "benefits_per_family_month",
+        F.when(F.col("family_months") != 0, F.col("benefits") / F.col("family_months")),
+    )

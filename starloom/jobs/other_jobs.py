@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from starloom.schemas import BENEFIT_COUNTS
 from starloom.sinks import tables as sink
 from starloom.sources import files
 
+log = logging.getLogger(__name__)
+
 LOOKUP_BUCKETS = 16
 
 
@@ -46,6 +49,7 @@ def job_query_tables(
     raw = files.read_events_csv(spark, csv_root)
     sink.write_csv_quoted(lookups.listening_extract(raw), f"{out}/extract_csv")
     extract_lines = spark.read.option("header", True).csv(f"{out}/extract_csv").count()
+    log.info("listening extract: %d lines without the header", extract_lines)
 
     layouts = {
         "plays_by_session": (lookups.plays_by_session(raw), ["session_id", "item_in_session"], ["session_id", "item_in_session"]),
@@ -97,6 +101,9 @@ def job_benefit_mart(
     sink.write_table(brk.rows, f"{out}/staged_breakdown")
     sink.write_table(pay.rejects, f"{out}/quarantine_payments")
     sink.write_table(brk.rejects, f"{out}/quarantine_breakdown")
+    for feed, staged in (("payments", pay), ("breakdown", brk)):
+        read, kept, rejected = staged.counts().first()
+        log.info("%s feed: %d rows read, %d city-months kept, %d rows quarantined", feed, read, kept, rejected)
     staged_pay = spark.read.parquet(f"{out}/staged_payments")
     staged_brk = spark.read.parquet(f"{out}/staged_breakdown")
     key = ["city_code", "year_month"]

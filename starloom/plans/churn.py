@@ -10,6 +10,7 @@ scores come from a model that never saw their labels.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 from starloom.plans.plays import log_actions
 from starloom.session import materialize
 
+log = logging.getLogger(__name__)
+
 CANCEL_PAGE = "Cancellation Confirmation"
 DEFAULT_CUTOFF = dt.datetime(2018, 12, 15, tzinfo=dt.timezone.utc)
 # Pages whose per-user share of actions feeds the model.
@@ -96,6 +99,7 @@ def churn_risk(raw_log: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF, holdout
         auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(
             holdout.withColumn("label", F.col("label").cast("double"))
         )
+    log.info("churn model holdout AUC: %s", "n/a (one label only)" if auc is None else f"{auc:.3f}")
     scores = materialize(scores.drop("_holdout"))
     data.unpersist()
     return ChurnResult(scores, auc)

@@ -22,15 +22,17 @@ from starloom.schemas import BENEFIT_COUNTS, STAGED_CSV_EVENTS, STAGED_EVENTS, S
 class Staged:
     rows: DataFrame
     rejects: DataFrame
+    source: DataFrame | None = None
 
     def counts(self) -> DataFrame:
-        """Rows read, kept and rejected, as one row."""
-        flags = self.rows.select(F.lit(1).alias("k")).unionByName(
-            self.rejects.select(F.lit(0).alias("k"))
-        )
+        """Rows read, rows kept and rows rejected, as one row (one pass over each)."""
+        flags = self.rows.select(F.lit(1).alias("k")).unionByName(self.rejects.select(F.lit(0).alias("k")))
+        if self.source is not None:
+            flags = flags.unionByName(self.source.select(F.lit(2).alias("k")))
+        read = F.count_if(F.col("k") == 2) if self.source is not None else F.count_if(F.col("k") < 2)
         return flags.agg(
-            F.count(F.lit(1)).alias("read"),
-            F.coalesce(F.sum("k"), F.lit(0)).cast("bigint").alias("kept"),
+            read.alias("read"),
+            F.count_if(F.col("k") == 1).alias("kept"),
             F.count_if(F.col("k") == 0).alias("rejected"),
         )
 
@@ -195,7 +197,7 @@ def stage_payments(raw: DataFrame) -> Staged:
     amb_rows = first.rows.join(ambiguous, ["city_code", "year_month"], "left_semi").withColumn(
         "reason", F.lit("city-month carried by different rows")
     )
-    return Staged(kept.select(*cols), first.rejects.unionByName(amb_rows))
+    return Staged(kept.select(*cols), first.rejects.unionByName(amb_rows), raw)
 
 
 def normalise_state(state: Column) -> Column:
@@ -228,4 +230,4 @@ def stage_breakdown(raw: DataFrame) -> Staged:
         .withColumn("raw_state_iso", F.col("state_iso"))
         .withColumn("reason", F.lit("city-month carried by different rows"))
     )
-    return Staged(kept.select(*cols), first.rejects.unionByName(amb_rows))
+    return Staged(kept.select(*cols), first.rejects.unionByName(amb_rows), raw)

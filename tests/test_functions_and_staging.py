@@ -147,3 +147,12 @@ def test_quoted_csv_round_trip_keeps_text_exactly(spark, scratch):
     assert '"He said ""hi"", twice","  padded  ",""' in lines
     back = read_quoted_csv(spark, path, ["a", "b", "c"])
     assert sorted(map(tuple, back.collect())) == sorted(rows)
+
+
+def test_staging_counts_read_kept_and_rejected(spark):
+    raw = spark.createDataFrame(
+        [(1100015, 201401, 10, 100), (1100015, 201401, 10, 100), (1100031, 201401, None, 100)],
+        "city_code int, year_month int, family_count int, city_expenses long",
+    )
+    read, kept, rejected = stage_payments(raw).counts().first()
+    assert (read, kept, rejected) == (3, 1, 1)

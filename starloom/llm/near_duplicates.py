@@ -270,7 +270,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, size: int = 5, to
         nodes.drop("bands").join(groups.withColumnRenamed("node", "id"), "id")
     ))
     compared = materialize(
-        read.drop("doc_id").join(linked, ["id", "copy_key"])
+        read.drop("doc_id").join(linked.hint("merge"), ["id", "copy_key"])
         .groupBy("unit", "low", "high")
         .applyInArrow(_compare(size, threshold, tolerance), "id bigint, root bigint, links bigint")
     )

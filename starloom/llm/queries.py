@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.byte_pairs import decode_texts, encode_texts
 from starloom.llm.near_duplicates import similar_documents
 from starloom.llm.repeated_passages import remove_repeated_passages
+from starloom.llm.token_files import read_token_files, write_token_files
+from starloom.session import scratch_path
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def tokenizer_definition(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
+    """The content of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
 def passages_removed(spark: SparkSession, root: str) -> DataFrame:
     """Per document, how many words belong to passages of 50 words that an earlier document has, and the rest's digest."""
     return remove_repeated_passages(table(spark, root, "documents"), window=50).select(
@@ -20,6 +31,25 @@ def passages_removed(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents as token files and read them back: place, length and checksum of each document's ids."""
+    manifest = write_token_files(
+        table(spark, root, "documents"), scratch_path(spark, "tokens"), tokenizer_definition(), end_id=0
+    )
+    return read_token_files(manifest).select(
+        "doc_id", "start", (F.length("token_ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("token_ids").alias("ids_crc32")
+    )
+
+
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Per document, its class of near duplicates (five words, similarity 0.8) and how many documents are linked to it."""
     return similar_documents(table(spark, root, "documents"), threshold=0.8, size=5)
+
+
+def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Encode all documents and decode them again: length and digests of ids and text."""
+    definition = tokenizer_definition()
+    return decode_texts(encode_texts(table(spark, root, "documents"), definition), definition).select(
+        "doc_id", (F.length("token_ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"),
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.byte_pairs import decode_texts, encode_texts
+from starloom.llm.contamination import contaminated_documents
 from starloom.llm.near_duplicates import similar_documents
 from starloom.llm.repeated_passages import remove_repeated_passages
 from starloom.llm.token_files import read_token_files, write_token_files
@@ -53,3 +54,11 @@ def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", (F.length("token_ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that contain test items of the benchmark, with the items."""
+    items = table(spark, root, "benchmark").select(
+        "item_id", F.col("text").alias("question"), F.lit(None).cast("string").alias("answer")
+    )
+    return contaminated_documents(table(spark, root, "documents"), items)

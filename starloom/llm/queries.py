@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starloom.llm.byte_pairs import decode_texts, encode_texts
 from starloom.llm.contamination import contaminated_documents
 from starloom.llm.near_duplicates import similar_documents
+from starloom.llm.quality_votes import fit_quality, score_quality
 from starloom.llm.repeated_passages import remove_repeated_passages
 from starloom.llm.token_files import read_token_files, write_token_files
 from starloom.session import scratch_path
@@ -25,6 +26,16 @@ def tokenizer_definition(folder: str | None = None, name: str = "byte_bpe_50k.js
         return file.read()
 
 
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document; a fifth of the labels, chosen by doc_id, is held out for judging the scores."""
+    docs = table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = fit_quality(docs, table(spark, root, "labels").where(~held_out))
+    return score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
 def passages_removed(spark: SparkSession, root: str) -> DataFrame:
     """Per document, how many words belong to passages of 50 words that an earlier document has, and the rest's digest."""
     return remove_repeated_passages(table(spark, root, "documents"), window=50).select(

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -125,6 +126,13 @@ class BytePairs:
         return self._bytes[ranges(self._starts[ids], self._lengths[ids])].tobytes().decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=1)
+def text_encoder(definition: str) -> TextEncoder:
+    """The encoder of a vocabulary; a Python worker keeps it, and the chunks it knows, from task to task."""
+    pairs = BytePairs(definition)
+    return TextEncoder(pairs.encode, list(pairs.special))
+
+
 def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
     """Encode the column text with the tokenizer file whose content is ``definition``.
 
@@ -134,8 +142,7 @@ def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = BytePairs(definition)
-        encode = TextEncoder(pairs.encode, list(pairs.special))
+        encode = text_encoder(definition)
         for piece in pieces(batches):
             ids, counts = encode([t or "" for t in piece.column("text").to_pylist()])
             packed = ids.astype("<u4").tobytes()

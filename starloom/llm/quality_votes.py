@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.samples import sample_ids
 from starloom.llm.words import pieces, utf8, word_hashes
 
 SAMPLE = 4000
@@ -93,10 +94,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Qua
     are ignored). What reaches the driver is bounded: one row of term counts for each
     sampled document.
     """
-    chosen = (
-        labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample)
-    )
+    usable = labels.where("doc_id is not null and quality in (0, 1)")
+    chosen = sample_ids(usable.select("doc_id", F.col("quality").cast("int").alias("quality")), "doc_id", sample)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):

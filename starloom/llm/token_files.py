@@ -22,10 +22,12 @@ lost or repeated task left behind are never read.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 import struct
 import uuid
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +38,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from starloom.llm.samples import sample_ids
 from starloom.llm.token_lists import Encoded, TextEncoder
-from starloom.llm.words import pieces
+from starloom.llm.words import pieces, ranges
 from starloom.session import materialize
 
 DICTIONARY = "dictionary.zstd"
@@ -60,44 +63,49 @@ def _compression(dictionary: bytes) -> dict:
     return {"dict_data": zstandard.ZstdCompressionDict(dictionary)} if dictionary else {}
 
 
+@lru_cache(maxsize=1)
 def library_encoder(definition: str) -> TextEncoder:
     """Encode with the tokenizers library, every distinct chunk of text once.
 
     Chunks without white space are encoded a hundred at a time, with line breaks
-    between them, which such tokenizers keep as tokens of their own.
+    between them, which such tokenizers keep as tokens of their own. A Python worker
+    keeps its encoder, and so the chunks it knows, from task to task.
     """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the other cores run other tasks
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    line_break = tokenizer.encode("\n", add_special_tokens=False).ids
+    (line_break,) = tokenizer.encode("\n", add_special_tokens=False).ids
 
-    def plain(texts: Sequence[str]) -> list[np.ndarray]:
-        found = tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
-        return [np.array(e.ids, np.uint32) for e in found]
+    def plain(texts: Sequence[str]) -> Iterator[np.ndarray]:
+        for a in range(0, len(texts), _JOINED):
+            for found in tokenizer.encode_batch_fast(texts[a : a + _JOINED], add_special_tokens=False):
+                yield np.array(found.ids, np.uint32)
 
     def encode(texts: Sequence[str]) -> Encoded:
-        simple = [i for i, t in enumerate(texts) if len(t) > 1 and t[0] == " " and len(t.split()) == 1 and not t[1].isspace() and not t[-1].isspace()]
-        other = np.ones(len(texts), bool)
-        other[simple] = False
-        other = np.flatnonzero(other)
-        groups = [simple[i : i + _JOINED] for i in range(0, len(simple), _JOINED)]
-        out: list = [None] * len(texts)
-        for group, ids in zip(groups, plain(["\n".join(texts[i] for i in g) for g in groups])):
-            cuts = np.flatnonzero(ids == line_break[0])
-            for i, begin, end in zip(group, [0, *(cuts + 1)], [*cuts, len(ids)]):
-                out[i] = ids[begin:end]
-        for i, ids in zip(other, plain([texts[i] for i in other])):
-            out[i] = ids
-        counts = np.fromiter(map(len, out), np.int64, len(out))
-        return np.concatenate(out) if out else np.zeros(0, np.uint32), counts
+        single = np.fromiter((t[:1] == " " and t.split() == [t[1:]] for t in texts), bool, len(texts))
+        joined = [t for t, one in zip(texts, single) if one]
+        groups = ["\n".join([*joined[a : a + _JOINED], ""]) for a in range(0, len(joined), _JOINED)]
+        ids = np.concatenate([np.zeros(0, np.uint32), *plain(groups)])
+        breaks = ids == line_break
+        counts = np.zeros(len(texts), np.int64)
+        counts[single] = np.diff(np.flatnonzero(breaks), prepend=-1) - 1
+        rest = list(plain([t for t, one in zip(texts, single) if not one]))
+        counts[~single] = [len(r) for r in rest]
+        ids = np.concatenate([ids[~breaks], *rest])
+        starts = np.zeros(len(texts), np.int64)
+        order = np.concatenate([np.flatnonzero(single), np.flatnonzero(~single)])
+        starts[order] = np.cumsum(counts[order]) - counts[order]
+        return ids[ranges(starts, counts)], counts
 
     return TextEncoder(encode, [t.content for t in tokenizer.get_added_tokens_decoder().values()])
 
 
 def _train(docs: DataFrame, definition: str, width: int) -> bytes:
     """A dictionary from the first ids of SAMPLE_DOCS documents; empty if they are too few to learn from."""
-    sample = docs.where(F.length("text") > 0).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCS)
-    texts = [r[0] for r in sample.select(F.substring("text", 1, 4 * SAMPLE_IDS)).collect()]
+    sample = sample_ids(docs.select("doc_id"), "doc_id", SAMPLE_DOCS)
+    opening = F.substring("text", 1, 4 * SAMPLE_IDS).alias("text")
+    texts = sorted(r[0] for r in docs.join(F.broadcast(sample), "doc_id").where(F.length("text") > 0).select(opening).collect())
     ids, counts = library_encoder(definition)(texts)
     ends = np.cumsum(counts)
     samples = [ids[e - n : e][:SAMPLE_IDS].astype(f"<u{width}").tobytes() for e, n in zip(ends, counts)]

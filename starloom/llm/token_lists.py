@@ -16,7 +16,7 @@ import numpy as np
 from starloom.llm.words import ranges
 
 Encoded = tuple[np.ndarray, np.ndarray]
-KNOWN_LIMIT = 600_000
+KNOWN_LIMIT = 900_000
 
 
 class _Numbering(dict):
@@ -54,10 +54,13 @@ class TextEncoder:
         ids, counts = self._encode([key[0] if isinstance(key, tuple) else " " + key for key in new])
         self._ids = np.concatenate([self._ids, ids])
         self._counts = np.concatenate([self._counts, counts])
-        opens = [not x or x[0].isspace() or x.startswith(self._special or ("\0\0",)) for x in bare]
-        closes = [not x or x[-1].isspace() for x in bare]
-        self._opens = np.concatenate([self._opens, np.array(opens, bool)])
-        self._closes = np.concatenate([self._closes, np.array(closes, bool)])
+        opens, closes = np.zeros(len(new), bool), np.zeros(len(new), bool)
+        for i, text in enumerate(bare):
+            if text.split() != [text] or text.startswith(self._special):
+                opens[i] = not text or text[0].isspace() or text.startswith(self._special)
+                closes[i] = not text or text[-1].isspace()
+        self._opens = np.concatenate([self._opens, opens])
+        self._closes = np.concatenate([self._closes, closes])
 
     def __call__(self, texts: Sequence[str]) -> Encoded:
         """The ids of all texts one after another, and how many each text has."""

@@ -130,7 +130,7 @@ class BytePairs:
 def text_encoder(definition: str) -> TextEncoder:
     """The encoder of a vocabulary; a Python worker keeps it, and the chunks it knows, from task to task."""
     pairs = BytePairs(definition)
-    return TextEncoder(pairs.encode, list(pairs.special))
+    return TextEncoder(pairs.encode, list(pairs.special), limit=500_000)
 
 
 def encode_texts(docs: DataFrame, definition: str) -> DataFrame:

@@ -138,3 +138,16 @@ def score_quality(docs: DataFrame, model: QualityVotes) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(scores, pa.float64())], names=["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, score double")
+
+
+def keep_good_texts(docs: DataFrame, model: QualityVotes, least: float = 0.3) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores ``least`` or more."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            for begin in range(0, len(piece), ROWS_AT_ONCE):
+                part = piece.slice(begin, ROWS_AT_ONCE)
+                filled = np.diff(utf8(part.column("text"))[1]) > 0
+                yield part.filter(pa.array(filled & (model.score(term_counts(part.column("text"))) >= least)))
+
+    return docs.mapInArrow(run, docs.schema)

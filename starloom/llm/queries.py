@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.byte_pairs import decode_texts, encode_texts
 from starloom.llm.contamination import contaminated_documents
 from starloom.llm.near_duplicates import similar_documents
+from starloom.llm.page_text import extract_pages
+from starloom.llm.personal_data import fit_secrets, find_personal_data
+from starloom.llm.quality_rules import judge_quality
 from starloom.llm.quality_votes import fit_quality, score_quality
 from starloom.llm.repeated_passages import remove_repeated_passages
 from starloom.llm.token_files import read_token_files, write_token_files
@@ -43,6 +46,23 @@ def passages_removed(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data and credentials in every document: counts by kind, and the spans."""
+    docs = table(spark, root, "documents")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return find_personal_data(docs, fit_secrets(docs)).select(
+        "doc_id", count("email"), count("ip"), count("card"), count("phone"),
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "secret")), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def token_files(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents as token files and read them back: place, length and checksum of each document's ids."""
     manifest = write_token_files(
@@ -67,9 +87,27 @@ def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """The benchmark's test items; each is one text, without an answer of its own."""
+    return table(spark, root, "benchmark").select(
+        "item_id", F.col("text").alias("question"), F.lit(None).cast("string").alias("answer")
+    )
+
+
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that contain test items of the benchmark, with the items."""
-    items = table(spark, root, "benchmark").select(
-        "item_id", F.col("text").alias("question"), F.lit(None).cast("string").alias("answer")
+    return contaminated_documents(table(spark, root, "documents"), benchmark_items(spark, root))
+
+
+def quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Counts, rule failures and language divergence of every document, and whether it is kept."""
+    return judge_quality(table(spark, root, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "divergence"
+    )
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    return extract_pages(table(spark, root, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars")
     )
-    return contaminated_documents(table(spark, root, "documents"), items)

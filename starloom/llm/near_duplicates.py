@@ -145,9 +145,9 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def _pairs(group: np.ndarray, block: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _pairs(group: np.ndarray, block: np.ndarray, crossing: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs to compare, about a million at a time: nodes of one group, or across two blocks of it."""
-    if len(block) and block.min() != block.max():
+    if crossing:
         order = np.argsort(block, kind="stable")
         middle = int((block == block.min()).sum())
         begins, ends = np.full(middle, middle), np.full(middle, len(order))
@@ -178,9 +178,9 @@ def _compare(size: int, threshold: float, tolerance: float):
             ends = np.cumsum(counts)
             sets += [np.unique(grams[e - c : e]) for e, c in zip(ends, counts)]
         signs, lengths = np.concatenate(signs), np.array([len(s) for s in sets])
-        crossing = block.min() != block.max()
-        likely = [_prune(signs, a, b, threshold, tolerance) for a, b in _pairs(group, block)]
-        left, right = (np.concatenate(x) for x in zip(*likely))
+        crossing = table.column("low")[0] != table.column("high")[0]
+        likely = [_prune(signs, a, b, threshold, tolerance) for a, b in _pairs(group, block, crossing)]
+        left, right = (np.concatenate(x) for x in zip(*likely or [(lengths[:0], lengths[:0])]))
         label = _least_linked(len(ids), left, right)
         nodes = np.unique(np.concatenate([left, right]))
         nodes = nodes[np.argsort(label[nodes], kind="stable")]

@@ -17,13 +17,12 @@ from starloom.plans import lookups, star
 from starloom.plans.plays import plays
 from starloom.plans.staging import stage_breakdown, stage_payments
 from starloom.schemas import BENEFIT_COUNTS
+from starloom.session import path_exists
 from starloom.sinks import tables as sink
 from starloom.sources import files
 
 log = logging.getLogger(__name__)
 
-LOOKUP_BUCKETS = 16
-
 
 # ------------------------------------------------------------------ wide-table job
 @dataclass
@@ -41,9 +40,9 @@ def job_query_tables(
 ) -> QueryTablesResult:
     """Daily CSV files to a quoted CSV extract, three lookup tables and their default answers.
 
-    Each table is laid out by its lookup key (hash bucket folders, sorted
+    Each table is laid out by its lookup key (key ranges, sorted
     files), registered in ``namespace`` (created if absent), and each answer
-    reads one bucket folder. A second run replaces the same tables.
+    reads the files whose range has its key. A second run replaces the same tables.
     """
     out = out_root.rstrip("/")
     raw = files.read_events_csv(spark, csv_root)
@@ -52,33 +51,32 @@ def job_query_tables(
     log.info("listening extract: %d lines without the header", extract_lines)
 
     layouts = {
-        "plays_by_session": (lookups.plays_by_session(raw), ["session_id", "item_in_session"], ["session_id", "item_in_session"]),
-        "plays_by_user": (lookups.plays_by_user(raw), ["user_id"], ["user_id", "session_id", "item_in_session"]),
-        "listeners_by_song": (lookups.listeners_by_song(raw), ["song"], ["song", "user_id"]),
+        "plays_by_session": (lookups.plays_by_session(raw), ["session_id", "item_in_session"]),
+        "plays_by_user": (lookups.plays_by_user(raw), ["user_id", "session_id", "item_in_session"]),
+        "listeners_by_song": (lookups.listeners_by_song(raw), ["song", "user_id"]),
     }
     sink.reset_namespace(spark, namespace, f"{out}/{namespace}.db")
-    for name, (table, lookup_key, sort_key) in layouts.items():
+    for name, (table, sort_key) in layouts.items():
         path = f"{out}/{name}"
-        write_lookup_table(table, path, lookup_key, sort_key, LOOKUP_BUCKETS)
+        write_lookup_table(table, path, sort_key)
         spark.sql(f"DROP TABLE IF EXISTS {namespace}.{name}")
         spark.catalog.createTable(f"{namespace}.{name}", path=path, source="parquet")
-        spark.catalog.recoverPartitions(f"{namespace}.{name}")
 
-    by_session = spark.read.parquet(f"{out}/plays_by_session").drop("key_bucket")
+    by_session = spark.read.parquet(f"{out}/plays_by_session")
     first = by_session.agg(F.min(F.struct("session_id", "item_in_session")).alias("k")).first()["k"]
     position = (
         read_lookup(spark, f"{out}/plays_by_session",
-                    {"session_id": first["session_id"], "item_in_session": first["item_in_session"]}, LOOKUP_BUCKETS)
+                    {"session_id": first["session_id"], "item_in_session": first["item_in_session"]})
         .select("session_id", "item_in_session", "artist_name", "song", "song_length")
         if first is not None else by_session.limit(0)
     )
-    user_rows = read_lookup(spark, f"{out}/plays_by_user", {"user_id": user_id}, LOOKUP_BUCKETS)
+    user_rows = read_lookup(spark, f"{out}/plays_by_user", {"user_id": user_id})
     session = user_rows.agg(F.min("session_id")).first()[0]
     playlist = user_rows.where(F.col("session_id") == session).select(
         "item_in_session", "artist_name", "song", "first_name", "last_name"
     ).orderBy("item_in_session")
     top = lookups.most_played_song(raw).first()["song"]
-    listeners = read_lookup(spark, f"{out}/listeners_by_song", {"song": top}, LOOKUP_BUCKETS).select(
+    listeners = read_lookup(spark, f"{out}/listeners_by_song", {"song": top}).select(
         "user_id", "first_name", "last_name"
     )
     return QueryTablesResult(by_session, extract_lines, position, playlist, listeners)
@@ -183,7 +181,13 @@ def reload_period(
     window = raw_log.where((F.col("ts") >= lo) & (F.col("ts") < hi))
     fact = star.fact_plays(window, records)
     sink.overwrite_partitions(fact, table_path, ["year", "month"])
+    start_time = F.timestamp_millis("ts")
+    filled = {tuple(r) for r in plays(window).select(F.year(start_time), F.month(start_time)).distinct().collect()}
+    for y, m in months:
+        emptied = f"{table_path.rstrip('/')}/year={y}/month={m}"
+        if (y, m) not in filled and path_exists(spark, emptied):
+            sink.write_table(fact.drop("year", "month").limit(0), emptied)
     month_filter = F.lit(False)
     for y, m in months:
         month_filter = month_filter | ((F.col("year") == y) & (F.col("month") == m))
-    return spark.read.parquet(table_path).where(month_filter).select(*fact.columns)
+    return sink.read_table(spark, table_path, fact.schema).where(month_filter).select(*fact.columns)

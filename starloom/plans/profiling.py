@@ -10,7 +10,6 @@ from pyspark.sql import types as T
 
 from starloom.operators.quality import union_all
 from starloom.plans.plays import PLAY_PAGE
-from starloom.session import spread
 
 
 def _as_text(field: T.StructField):
@@ -29,7 +28,6 @@ def profile_table(df: DataFrame, table_name: str) -> DataFrame:
     pair; combining map-side, only each task's distinct pairs are shuffled,
     and the per-column figures are one small aggregation over those counts.
     """
-    df = spread(df)
     fields = df.schema.fields
     pairs = df.select(
         F.explode(

@@ -81,6 +81,16 @@ TIME = _struct(
     ("month", I), ("year", I), ("weekday", I),
 )
 
+# What streams keep: first arrivals of actions, and the users table by batch.
+STORED_ACTIONS = _struct(
+    ("session_id", I), ("item_in_session", I), ("ts", L), ("user_id", I), ("page", S), ("level", S),
+    ("song", S), ("artist", S), ("length", D), ("source_file", S),
+)
+_SEEN = _struct(("ts", L), ("session_id", I), ("item_in_session", I))
+USER_VERSIONS = T.StructType(
+    [*USERS.fields, *_struct(("first_seen", _SEEN), ("last_seen", _SEEN), ("version", L)).fields]
+)
+
 # Result rows of every data-quality check.
 CHECK_RESULT = _struct(
     ("table_name", S), ("check_name", S), ("column_name", S), ("observed", L),

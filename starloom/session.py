@@ -7,7 +7,6 @@ checkpoints in the folder the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +19,10 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, creating a scratch one only in local mode.
+    """Return the shared checkpoint folder.
 
-    On a cluster the folder must be shared storage named by
-    ``spark.checkpoint.dir``; a machine-local folder would lose checkpoints
-    with the executor that wrote them, so the call fails instead.
+    That is the folder named by ``spark.checkpoint.dir``, or, where that is unset,
+    one inside the warehouse, which all executors share too.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -34,9 +32,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
-        if not sc.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a shared folder to run this job")
-        configured = tempfile.mkdtemp(prefix="starloom-ckpt-")
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
@@ -66,16 +62,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
-
-
-def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
-    """Repartition ``df`` only when it has fewer partitions than the cluster can run at once.
-
-    Used before CPU-heavy map-side work (such as expanding every column for
-    exact distinct counts). Large inputs are already split into many scan
-    tasks, so this is a no-op for them and adds no shuffle.
-    """
-    target = minimum or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

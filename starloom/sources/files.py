@@ -22,11 +22,9 @@ def source_file_column(root: str) -> Column:
     """``_metadata.file_path`` with everything up to ``root/`` removed."""
     bare = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:/*", "/", root.rstrip("/"))
     bare = bare.lstrip("/")
-    return F.expr(
-        "substring(_metadata.file_path, instr(_metadata.file_path, '{0}') + {1})".format(
-            bare.replace("'", "\\'"), len(bare) + 1
-        )
-    ) if bare else F.col("_metadata.file_path")
+    # file paths come percent-encoded; a plus sign in a name stands for itself
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.substr(path, F.instr(path, bare) + F.lit(len(bare) + 1)) if bare else path
 
 
 def read_log_json(spark: SparkSession, root: str) -> DataFrame:

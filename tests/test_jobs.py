@@ -1,6 +1,7 @@
 """Whole jobs over the stored tables: gated replacement, partition reloads, reruns."""
 
 import datetime as dt
+import json
 import os
 from pathlib import Path
 
@@ -10,10 +11,13 @@ from oracle import diff, reference_sql
 from pyspark.sql import functions as F
 
 from starloom.jobs.other_jobs import gated_load, job_benefit_mart, month_range, reload_period
+from starloom.jobs.star_jobs import job_lake_star, job_merge_star
 from starloom.operators.quality import QualityCheckError
 from starloom.plans.star import fact_plays
 from starloom.sinks.tables import write_table
 from starloom.sources import InputTables
+from starloom.sources.files import read_log_json
+from starloom.streaming.jobs import StreamPaths, hourly_plays, plays_per_hour_stream
 
 
 def _files(path):
@@ -68,3 +72,57 @@ def test_benefit_mart_rerun_gives_identical_keys(spark, scratch):
     quarantine = spark.read.parquet(f"{scratch}/mart/quarantine_payments")
     assert quarantine.where(F.col("reason").isNull()).count() == 0 and quarantine.count() > 0
     assert os.path.isdir(f"{scratch}/mart/dim_benefit_amount")
+
+
+def test_reload_period_empties_months_that_have_no_plays_any_more(spark, scratch):
+    t = InputTables(spark, data_dir("sf0.001"))
+    path = f"{scratch}/songplays"
+    write_table(fact_plays(t.listen_log, t.song_files), path, partition_by=("year", "month"))
+    november = {k: v for k, v in _files(path).items() if "year=2018/month=11" in k}
+    # the log of the test lacks everything from December on
+    short = t.listen_log.where(F.col("ts") < 1543622400000)
+    left = reload_period(spark, short, t.song_files, path, dt.date(2018, 12, 10), dt.date(2019, 1, 5))
+    assert left.count() == 0
+    assert {k: v for k, v in _files(path).items() if "year=2018/month=11" in k} == november
+    assert spark.read.parquet(path).where("year = 2018 and month = 12").count() == 0
+
+
+def _raw_trees(scratch, log_lines, song):
+    """Lay out made-up raw files: one catalog record and one daily log, in a folder with a blank in its name."""
+    logs, songs = Path(scratch) / "my logs+x" / "log_data" / "2018" / "11", Path(scratch) / "songs" / "song_data" / "A"
+    logs.mkdir(parents=True)
+    songs.mkdir(parents=True)
+    (logs / "2018-11-01-events.json").write_text("\n".join(json.dumps(line) for line in log_lines))
+    (songs / "TRA.json").write_text(json.dumps(song))
+    return str(Path(scratch) / "my logs+x"), str(Path(scratch) / "songs")
+
+
+# made up for the test
+VISIT = {"artist": None, "auth": "Logged In", "firstName": "Ada", "gender": "F", "itemInSession": 0, "lastName": "L",
+         "length": None, "level": "free", "location": "X, ST", "method": "GET", "page": "Home", "registration": 1.5e12,
+         "sessionId": 1, "song": None, "status": 200, "ts": 1541030400000, "userAgent": "u", "userId": "3"}
+SONG = {"num_songs": 1, "artist_id": "AR1", "artist_latitude": None, "artist_longitude": None, "artist_location": "",
+        "artist_name": "A", "song_id": "SO1", "title": "T", "duration": 10.5, "year": 0}
+
+
+def test_star_jobs_accept_a_log_without_plays_or_matches(spark, scratch):
+    log_root, song_root = _raw_trees(scratch, [VISIT], SONG)
+    assert job_merge_star(spark, song_root, log_root, f"{scratch}/merge").count() == 0
+    assert job_merge_star(spark, song_root, log_root, f"{scratch}/merge").count() == 0
+    assert job_lake_star(spark, song_root, log_root, f"{scratch}/lake").count() == 0
+
+
+def test_streams_recover_from_a_first_batch_without_plays(spark, scratch):
+    log_root, _ = _raw_trees(scratch, [VISIT], SONG)
+    paths = StreamPaths(f"{scratch}/plays", f"{scratch}/progress")
+    plays_per_hour_stream(spark, log_root, paths)
+    assert hourly_plays(spark, paths.output).count() == 0
+    play = VISIT | {"page": "NextSong", "song": "T", "artist": "A", "length": 10.5, "itemInSession": 1}
+    (Path(log_root) / "log_data" / "2018" / "11" / "2018-11-02-events.json").write_text(json.dumps(play))
+    plays_per_hour_stream(spark, log_root, paths)
+    assert [r.plays for r in hourly_plays(spark, paths.output).collect()] == [1]
+
+
+def test_source_file_is_decoded(spark, scratch):
+    log_root, _ = _raw_trees(scratch, [VISIT], SONG)
+    assert [r.source_file for r in read_log_json(spark, log_root).collect()] == ["log_data/2018/11/2018-11-01-events.json"]

@@ -61,14 +61,20 @@ def test_sequential_key_is_gap_free(spark, ordered):
         assert all(r.key == r.v + 1 for r in rows)
 
 
-def test_lookup_table_reads_one_bucket(spark, scratch):
-    df = spark.createDataFrame([(i % 50, i, f"s{i}") for i in range(500)], "user_id int, item int, song string")
+def test_lookup_finds_every_key_and_spreads_a_heavy_one(spark, scratch):
+    rows = [(7 if i % 3 == 0 else i % 50, i, f"s{i}") for i in range(3000)]
     path = f"{scratch}/plays_by_user"
-    write_lookup_table(df, path, ["user_id"], ["user_id", "item"], buckets=8)
-    found = read_lookup(spark, path, {"user_id": 7}, buckets=8)
-    assert sorted(r.item for r in found.collect()) == list(range(7, 500, 50))
-    plan = found._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "key_bucket" in plan
+    df = spark.createDataFrame(rows, "user_id int, item int, song string").repartition(4)
+    with_conf = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    write_lookup_table(df, path, ["user_id", "item"])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", with_conf)
+    for user in range(50):
+        found = read_lookup(spark, path, {"user_id": user})
+        assert sorted(r.item for r in found.collect()) == [i for u, i, _ in rows if u == user]
+    heavy = read_lookup(spark, path, {"user_id": 7})
+    assert heavy.select("_metadata.file_path").distinct().count() > 1
+    assert "PushedFilters: [IsNotNull(user_id), EqualTo(user_id,7)]" in heavy._jdf.queryExecution().executedPlan().toString()
 
 
 def test_quality_checks_report_every_failure(spark):

@@ -41,6 +41,8 @@ _MARKS = re.compile(
     re.I,
 )
 _MOST = 0.5
+#: A host's pages meet its template in so many tasks, so that a host with a third of all pages doesn't fill one.
+HOST_SHARES = 64
 
 
 def text_runs(html: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
@@ -153,8 +155,10 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     names no host, share a template. Other columns are ignored.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
-    read = pages.select("page_id", "url", host.alias("host"), "html")
+    share = F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_SHARES)).cast("int")
+    read = pages.select("page_id", "url", host.alias("host"), "html", share.alias("share"))
+    every_share = F.explode(F.sequence(F.lit(0), F.lit(HOST_SHARES - 1))).alias("share")
     return (
-        read.join(deduce_templates(read), "host", "left").select("page_id", "url", "html", "slot")
+        read.join(deduce_templates(read).select("host", "slot", every_share), ["host", "share"], "left").select("page_id", "url", "html", "slot")
         .mapInArrow(_extract, "page_id bigint, url string, text string")
     )

@@ -2,7 +2,9 @@
 
 ``root`` is a folder holding the raw feeds as Parquet tables (see
 :class:`starloom.sources.InputTables`). Each function reads whole tables and
-returns the lazily planned result; nothing is collected.
+returns the lazily planned result; nothing is collected. Staged feeds, dimensions
+and facts are written as tables in the shared checkpoint folder first, rejected rows
+beside them, and returned as read back.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from starloom.jobs import other_jobs
 from starloom.operators.quality import raise_on_failure
 from starloom.plans import catalog, checks, churn, listening, lookups, profiling, sketches, star, staging, welfare
 from starloom.session import scratch_path
-from starloom.sinks.tables import write_csv_quoted, write_table
+from starloom.sinks.tables import read_table, write_csv_quoted, write_table
 from starloom.sources import InputTables
 from starloom.sources.files import read_quoted_csv
 
@@ -22,30 +24,52 @@ def _t(spark: SparkSession, root: str) -> InputTables:
     return InputTables(spark, root)
 
 
+def _written(df: DataFrame, name: str, partition_by: tuple[str, ...] = (), cluster: bool | str = True) -> DataFrame:
+    """Write a table to a fresh folder and return it as read back."""
+    path = scratch_path(df.sparkSession, name)
+    write_table(df, path, partition_by=partition_by, cluster=cluster)
+    return read_table(df.sparkSession, path, df.schema)
+
+
+def _staged(feed: staging.Staged, name: str) -> DataFrame:
+    """Write a feed's rejected rows with their reasons, then its staged rows; return the latter."""
+    _written(feed.rejects, f"{name}-rejects")
+    return _written(feed.rows, name)
+
+
 # ---- staging
 def stage_log_events(spark: SparkSession, root: str) -> DataFrame:
-    return staging.stage_log_events(_t(spark, root).listen_log).rows
+    return _staged(staging.stage_log_events(_t(spark, root).listen_log), "staged-events")
 
 
 def stage_song_catalog(spark: SparkSession, root: str) -> DataFrame:
-    return staging.stage_song_catalog(_t(spark, root).song_files)
+    return _written(staging.stage_song_catalog(_t(spark, root).song_files), "staged-songs")
 
 
 def stage_payments(spark: SparkSession, root: str) -> DataFrame:
-    return staging.stage_payments(_t(spark, root).city_payments).rows
+    return _staged(staging.stage_payments(_t(spark, root).city_payments), "staged-payments")
 
 
 def stage_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    return staging.stage_breakdown(_t(spark, root).benefit_breakdown).rows
+    return _staged(staging.stage_breakdown(_t(spark, root).benefit_breakdown), "staged-breakdown")
 
 
 # ---- catalog
 def dim_songs(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.dim_songs(_t(spark, root).song_files)
+    return _written(catalog.dim_songs(_t(spark, root).song_files), "songs", ("year", "artist_id"), "hash")
 
 
 def dim_artists(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.dim_artists(_t(spark, root).song_files)
+    return _written(catalog.dim_artists(_t(spark, root).song_files), "artists")
+
+
+def dim_songs_distinct(spark: SparkSession, root: str) -> DataFrame:
+    songs = catalog.dim_songs(_t(spark, root).song_files, every_version=True)
+    return _written(songs, "songs-distinct", ("year", "artist_id"), "hash")
+
+
+def dim_artists_distinct(spark: SparkSession, root: str) -> DataFrame:
+    return _written(catalog.dim_artists(_t(spark, root).song_files, every_version=True), "artists-distinct")
 
 
 def song_match_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -71,7 +95,7 @@ def song_catalog_duplicates(spark: SparkSession, root: str) -> DataFrame:
 # ---- star
 def fact_plays(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return star.fact_plays(t.listen_log, t.song_files)
+    return _written(star.fact_plays(t.listen_log, t.song_files), "songplays", ("year", "month"))
 
 
 def fact_plays_sequential(spark: SparkSession, root: str) -> DataFrame:
@@ -81,12 +105,12 @@ def fact_plays_sequential(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_plays_hashed(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return star.fact_plays_hashed(t.listen_log, t.song_files)
+    return _written(star.fact_plays_hashed(t.listen_log, t.song_files), "songplays-hashed")
 
 
 def fact_plays_matched(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return star.fact_plays_matched(t.listen_log, t.song_files)
+    return _written(star.fact_plays_matched(t.listen_log, t.song_files), "songplays-matched", ("year", "month"))
 
 
 def dim_users_current(spark: SparkSession, root: str) -> DataFrame:
@@ -98,7 +122,7 @@ def dim_users_distinct(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_time(spark: SparkSession, root: str) -> DataFrame:
-    return star.dim_time(_t(spark, root).listen_log)
+    return _written(star.dim_time(_t(spark, root).listen_log), "time", ("year", "month"))
 
 
 def dim_time_from_fact(spark: SparkSession, root: str) -> DataFrame:

@@ -20,17 +20,18 @@ RECORD_FIELDS = [
 ]
 
 
-def dim_songs(records: DataFrame) -> DataFrame:
-    """One row per song id with the values of its first record."""
+def dim_songs(records: DataFrame, every_version: bool = False) -> DataFrame:
+    """One row per song id with the values of its first record, or each distinct version of a song."""
     songs = records.select("song_id", "title", "artist_id", "year", "duration", *RECORD_ORDER)
-    first = first_per_key(songs, ["song_id"], RECORD_ORDER)
-    return first.select(
+    first = songs if every_version else first_per_key(songs, ["song_id"], RECORD_ORDER)
+    rows = first.select(
         "song_id", "title", "artist_id", F.col("year").cast("int"), F.col("duration").cast("double")
     )
+    return rows.distinct() if every_version else rows
 
 
-def dim_artists(records: DataFrame) -> DataFrame:
-    """One row per artist id with the attributes of its record smallest by (song_id, file, line)."""
+def dim_artists(records: DataFrame, every_version: bool = False) -> DataFrame:
+    """One row per artist id with the attributes of its record smallest by (song_id, file, line), or each distinct version."""
     artists = records.select(
         "artist_id",
         F.col("artist_name").alias("name"),
@@ -39,8 +40,9 @@ def dim_artists(records: DataFrame) -> DataFrame:
         F.col("artist_longitude").alias("longitude"),
         "song_id", *RECORD_ORDER,
     )
-    first = first_per_key(artists, ["artist_id"], ["song_id", *RECORD_ORDER])
-    return first.select("artist_id", "name", "location", "latitude", "longitude")
+    first = artists if every_version else first_per_key(artists, ["artist_id"], ["song_id", *RECORD_ORDER])
+    rows = first.select("artist_id", "name", "location", "latitude", "longitude")
+    return rows.distinct() if every_version else rows
 
 
 def song_match_keys(records: DataFrame) -> DataFrame:

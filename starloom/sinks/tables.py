@@ -50,7 +50,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     """Read a written table with its declared schema; one without rows may have no files or folder and is empty."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:

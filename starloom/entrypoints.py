@@ -366,7 +366,7 @@ def job_benefit_mart(spark: SparkSession, root: str) -> DataFrame:
 def gated_load(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     base = scratch_path(spark, "gated")
-    return other_jobs.gated_load(spark, t.listen_log, t.song_files, f"{base}/served", f"{base}/staging")
+    return other_jobs.gated_load(spark, t.listen_log, t.song_files, f"{base}/served")
 
 
 def reload_period(spark: SparkSession, root: str) -> DataFrame:

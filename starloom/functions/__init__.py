@@ -11,11 +11,12 @@ from starloom.functions.timefuncs import (
     calendar_columns,
     epoch_ms_to_second,
     epoch_ms_to_timestamp,
+    in_months,
     weekday_sunday0,
 )
 
 __all__ = [
     "browser", "calendar_columns", "empty_to_null", "epoch_ms_to_second",
-    "epoch_ms_to_timestamp", "md5_key", "parse_int", "parse_whole_long", "platform",
+    "epoch_ms_to_timestamp", "in_months", "md5_key", "parse_int", "parse_whole_long", "platform",
     "play_key", "round_half_away", "state_of_location", "weekday_sunday0",
 ]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +24,13 @@ def weekday_sunday0(ts: Column) -> Column:
     return F.dayofweek(ts) - 1
 
 
+def in_months(months: Iterable[tuple[int, int]]) -> Column:
+    """Whether the columns year and month name one of ``months``; prunes tables partitioned by them."""
+    return reduce(
+        lambda found, ym: found | ((F.col("year") == ym[0]) & (F.col("month") == ym[1])), months, F.lit(False)
+    )
+
+
 def calendar_columns(ts: Column) -> dict[str, Column]:
     """Hour, day of month, ISO week, month, year and Sunday-based weekday of ``ts``."""
     return {

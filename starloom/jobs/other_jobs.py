@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions import in_months
 from starloom.operators import quality as q
 from starloom.operators.layout import read_lookup, write_lookup_table
 from starloom.operators.sequence import sequential_key
@@ -17,8 +18,9 @@ from starloom.plans import lookups, star
 from starloom.plans.plays import plays
 from starloom.plans.staging import stage_breakdown, stage_payments
 from starloom.schemas import BENEFIT_COUNTS
-from starloom.session import path_exists
+from starloom.session import path_exists, written_once
 from starloom.sinks import tables as sink
+from starloom.sinks.versions import next_version, serve
 from starloom.sources import files
 
 log = logging.getLogger(__name__)
@@ -120,26 +122,21 @@ def job_benefit_mart(
 
 
 # ------------------------------------------------------------------ gated load
-def gated_load(spark: SparkSession, raw_log: DataFrame, records: DataFrame, served_root: str, staging_root: str) -> DataFrame:
-    """Build the star in staging, check it, and replace the served tables only if all checks pass.
+def gated_load(spark: SparkSession, raw_log: DataFrame, records: DataFrame, served_root: str) -> DataFrame:
+    """Build the star beside the served one, check it, and serve it only if all checks pass.
 
     Checks per candidate: it has rows, its key has no nulls, and no key
-    repeats. On any failure the served tables are left exactly as they were
-    and :class:`QualityCheckError` is raised. Returns the check rows.
+    repeats. All five tables change in one step (see :mod:`starloom.sinks.versions`;
+    ``served`` gives their folder). On any failure the served tables are left exactly
+    as they were; a failed check raises :class:`QualityCheckError` and leaves the
+    refused tables for inspection. Returns the check rows.
     """
-    served, staging = served_root.rstrip("/"), staging_root.rstrip("/")
-    play_rows = plays(raw_log).persist()
-    candidates = {
-        "songplays": (star.fact_from_matches(star.match_exact(play_rows, cat.song_match_keys(records))), ["songplay_id"]),
-        "users": (star.users_current_from_plays(play_rows), ["user_id"]),
-        "songs": (cat.dim_songs(records), ["song_id"]),
-        "artists": (cat.dim_artists(records), ["artist_id"]),
-        "time": (star.time_rows(play_rows), ["start_time"]),
-    }
-    for name, (df, _) in candidates.items():
-        sink.write_table(df, f"{staging}/{name}")
-    play_rows.unpersist()
-    staged = {name: spark.read.parquet(f"{staging}/{name}") for name in candidates}
+    version = next_version(spark, served_root)
+    with written_once(plays(raw_log)) as play_rows:
+        candidates = _star_candidates(play_rows, records)
+        for name, (df, _) in candidates.items():
+            sink.write_table(df, f"{version}/{name}")
+        staged = {name: sink.read_table(spark, f"{version}/{name}", df.schema) for name, (df, _) in candidates.items()}
     results = q.union_all(
         [q.check_non_empty(staged)]
         + [q.check_not_null(staged[n], n, key) for n, (_, key) in candidates.items()]
@@ -147,11 +144,21 @@ def gated_load(spark: SparkSession, raw_log: DataFrame, records: DataFrame, serv
     )
     results = spark.createDataFrame(results.collect(), results.schema)
     q.raise_on_failure(results)
-    for name in candidates:
-        sink.write_table(staged[name], f"{served}/{name}")
+    serve(spark, version)
     return results
 
 
+def _star_candidates(play_rows: DataFrame, records: DataFrame) -> dict[str, tuple[DataFrame, list[str]]]:
+    """The five star tables and their keys."""
+    return {
+        "songplays": (star.fact_from_matches(star.match_exact(play_rows, cat.song_match_keys(records))), ["songplay_id"]),
+        "users": (star.users_current_from_plays(play_rows), ["user_id"]),
+        "songs": (cat.dim_songs(records), ["song_id"]),
+        "artists": (cat.dim_artists(records), ["artist_id"]),
+        "time": (star.time_rows(play_rows), ["start_time"]),
+    }
+
+
 # ------------------------------------------------------------------ period reload
 def month_range(start: dt.date, end: dt.date) -> list[tuple[int, int]]:
     """(year, month) of every month touched by ``[start, end]``."""
@@ -187,7 +194,4 @@ def reload_period(
         emptied = f"{table_path.rstrip('/')}/year={y}/month={m}"
         if (y, m) not in filled and path_exists(spark, emptied):
             sink.write_table(fact.drop("year", "month").limit(0), emptied)
-    month_filter = F.lit(False)
-    for y, m in months:
-        month_filter = month_filter | ((F.col("year") == y) & (F.col("month") == m))
-    return sink.read_table(spark, table_path, fact.schema).where(month_filter).select(*fact.columns)
+    return sink.read_table(spark, table_path, fact.schema).where(in_months(months)).select(*fact.columns)

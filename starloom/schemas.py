@@ -88,7 +88,7 @@ STORED_ACTIONS = _struct(
 )
 _SEEN = _struct(("ts", L), ("session_id", I), ("item_in_session", I))
 USER_VERSIONS = T.StructType(
-    [*USERS.fields, *_struct(("first_seen", _SEEN), ("last_seen", _SEEN), ("version", L)).fields]
+    [*USERS.fields, *_struct(("first_seen", _SEEN), ("last_seen", _SEEN), ("version", L), ("slot", I)).fields]
 )
 
 # Result rows of every data-quality check.

@@ -8,6 +8,8 @@ checkpoints in the folder the cluster names in ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,6 +52,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+@contextmanager
+def written_once(df: DataFrame) -> Iterator[DataFrame]:
+    """Write ``df`` as :func:`materialize` does, for use inside a ``with`` block, which removes the table at its end."""
+    spark = df.sparkSession
+    path = scratch_path(spark, "shared")
+    df.write.parquet(path)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made, True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name inside the shared checkpoint folder, for outputs of one run."""
     base = checkpoint_dir(spark).rstrip("/")

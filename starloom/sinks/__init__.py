@@ -6,13 +6,12 @@ from starloom.sinks.tables import (
     insert_into,
     load_table,
     overwrite_partitions,
-    replace_path,
     reset_namespace,
     write_csv_quoted,
     write_table,
 )
 
 __all__ = [
-    "create_table", "drop_table", "insert_into", "load_table", "overwrite_partitions", "replace_path",
+    "create_table", "drop_table", "insert_into", "load_table", "overwrite_partitions",
     "reset_namespace", "write_csv_quoted", "write_table",
 ]

@@ -1,14 +1,12 @@
 """Table writes on plain Parquet.
 
 Parquet tables have no ``MERGE`` or ``DELETE`` and a path cannot be
-overwritten while it is being read. Replacing a table therefore writes the
-new contents to a staging folder first and then overwrites the target from
-there; this assumes one writer and is not atomic.
+overwritten while it is being read. Tables that are replaced while they are
+served are kept as versions (see :mod:`starloom.sinks.versions`).
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,14 +62,6 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
     )
 
 
-def replace_path(df: DataFrame, path: str, staging_root: str, partition_by: Sequence[str] = ()) -> None:
-    """Overwrite ``path`` with ``df`` even when ``df`` was computed from ``path``."""
-    spark = df.sparkSession
-    staged = f"{staging_root.rstrip('/')}/replace-{uuid.uuid4().hex}"
-    write_table(df, staged, "overwrite", partition_by)
-    write_table(spark.read.parquet(staged), path, "overwrite", partition_by)
-
-
 def write_csv_quoted(df: DataFrame, path: str) -> None:
     """CSV with a header, every field quoted and embedded quotes doubled; text kept as is."""
     (

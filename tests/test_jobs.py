@@ -11,13 +11,15 @@ from oracle import diff, reference_sql
 from pyspark.sql import functions as F
 
 from starloom.jobs.other_jobs import gated_load, job_benefit_mart, month_range, reload_period
-from starloom.jobs.star_jobs import job_lake_star, job_merge_star
+from starloom.jobs.star_jobs import job_checked_refresh, job_lake_star, job_merge_star, merged_users
 from starloom.operators.quality import QualityCheckError
 from starloom.plans.star import fact_plays
+from starloom.sinks import tables
 from starloom.sinks.tables import write_table
+from starloom.sinks.versions import served
 from starloom.sources import InputTables
 from starloom.sources.files import read_log_json
-from starloom.streaming.jobs import StreamPaths, hourly_plays, plays_per_hour_stream
+from starloom.streaming.jobs import StreamPaths, current_users, hourly_plays, incremental_star, plays_per_hour_stream
 
 
 def _files(path):
@@ -27,17 +29,39 @@ def _files(path):
 
 def test_gated_load_replaces_served_tables_only_when_checks_pass(spark, scratch):
     t = InputTables(spark, data_dir("sf0.001"))
-    served, staging = f"{scratch}/served", f"{scratch}/staging"
-    results = gated_load(spark, t.listen_log, t.song_files, served, staging)
+    root = f"{scratch}/served"
+    results = gated_load(spark, t.listen_log, t.song_files, root)
     assert all(r.passed for r in results.collect())
-    before = _files(served)
+    first = served(spark, root)
+    before = _files(first)
     assert {k.split("/")[0] for k in before} == {"songplays", "users", "songs", "artists", "time"}
     # made-up empty input for the test: every candidate table comes out empty or keyless
     empty_log = t.listen_log.where(F.lit(False))
     with pytest.raises(QualityCheckError) as err:
-        gated_load(spark, empty_log, t.song_files, served, f"{scratch}/staging2")
+        gated_load(spark, empty_log, t.song_files, root)
     assert "songplays" in str(err.value) and "users" in str(err.value) and "time" in str(err.value)
-    assert _files(served) == before
+    assert served(spark, root) == first and _files(first) == before
+
+
+def test_a_write_that_fails_midway_leaves_all_served_tables(spark, scratch, monkeypatch):
+    t = InputTables(spark, data_dir("sf0.001"))
+    root = f"{scratch}/served"
+    gated_load(spark, t.listen_log, t.song_files, root)
+    first = served(spark, root)
+    before = _files(first)
+
+    def fail_at_songs(df, path, **options):
+        if path.endswith("/songs"):
+            raise OSError("made-up failure of the third table")
+        write_table(df, path, **options)
+
+    monkeypatch.setattr(tables, "write_table", fail_at_songs)
+    with pytest.raises(OSError):
+        gated_load(spark, t.listen_log, t.song_files, root)
+    monkeypatch.undo()
+    assert served(spark, root) == first and _files(first) == before
+    gated_load(spark, t.listen_log, t.song_files, root)
+    assert served(spark, root) > first
 
 
 def test_reload_period_touches_only_its_months(spark, scratch):
@@ -126,3 +150,47 @@ def test_streams_recover_from_a_first_batch_without_plays(spark, scratch):
 def test_source_file_is_decoded(spark, scratch):
     log_root, _ = _raw_trees(scratch, [VISIT], SONG)
     assert [r.source_file for r in read_log_json(spark, log_root).collect()] == ["log_data/2018/11/2018-11-01-events.json"]
+
+
+# made up for the test
+PLAY = VISIT | {"page": "NextSong", "song": "T", "artist": "A", "length": 10.5, "itemInSession": 1}
+
+
+def test_second_runs_change_nothing(spark, scratch):
+    later = PLAY | {"ts": PLAY["ts"] + 60_000, "itemInSession": 2, "level": "paid", "song": "Unknown"}
+    log_root, song_root = _raw_trees(scratch, [VISIT, PLAY, PLAY, later], SONG)
+
+    def rows(df):
+        return sorted(map(str, df.collect()))
+
+    for job, plays_kept in ((job_merge_star, 2), (job_lake_star, 1), (job_checked_refresh, 2)):
+        out = f"{scratch}/{job.__name__}"
+        first = rows(job(spark, song_root, log_root, out))
+        assert len(first) == plays_kept
+        assert rows(job(spark, song_root, log_root, out)) == first
+        assert spark.read.parquet(f"{out}/songs").count() == 1
+        assert spark.read.parquet(f"{out}/time").count() == 2
+    assert [(u.user_id, u.level) for u in merged_users(spark, f"{scratch}/job_merge_star").collect()] == [(3, "paid")]
+
+
+def test_merge_takes_new_months_and_keeps_old_ones(spark, scratch):
+    log_root, song_root = _raw_trees(scratch, [PLAY], SONG)
+    assert job_merge_star(spark, song_root, log_root, f"{scratch}/merge").count() == 1
+    december = PLAY | {"ts": PLAY["ts"] + 40 * 86_400_000, "sessionId": 2}
+    (Path(log_root) / "log_data" / "2018" / "11" / "late-events.json").write_text(json.dumps(december))
+    fact = job_merge_star(spark, song_root, log_root, f"{scratch}/merge")
+    assert sorted((r.month, r.song_id) for r in fact.collect()) == [(11, "SO1"), (12, "SO1")]
+
+
+def test_incremental_users_keep_two_versions(spark, scratch):
+    log_root, song_root = _raw_trees(scratch, [PLAY], SONG)
+    records = spark.read.json(song_root, recursiveFileLookup=True).withColumns(
+        {"source_file": F.lit("f"), "line_no": F.lit(0)}
+    )
+    for day in range(2, 6):
+        # made-up later plays; the last one is paid
+        line = PLAY | {"ts": PLAY["ts"] + day * 86_400_000, "sessionId": day, "level": "paid" if day == 5 else "free"}
+        (Path(log_root) / "log_data" / "2018" / "11" / f"2018-11-0{day}-events.json").write_text(json.dumps(line))
+    incremental_star(spark, log_root, records, f"{scratch}/star", f"{scratch}/progress", files_per_trigger=1)
+    assert [(u.user_id, u.level) for u in current_users(spark, f"{scratch}/star").collect()] == [(3, "paid")]
+    assert sorted(p.name for p in Path(f"{scratch}/star/users").glob("slot=*")) == ["slot=0", "slot=1"]

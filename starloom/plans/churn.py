@@ -18,7 +18,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.plans.plays import log_actions
@@ -42,40 +42,50 @@ class ChurnResult:
     holdout_auc: float | None
 
 
-def _features(actions: DataFrame, cutoff_ms: int) -> DataFrame:
-    before = actions.where(F.col("ts") < cutoff_ms)
-    rows = F.count(F.lit(1))
-    page_share = [
-        (F.count_if(F.col("page") == p) / rows).alias(f"f_{i}") for i, p in enumerate(SIGNAL_PAGES)
-    ]
+def _labelled_features(actions: DataFrame, cutoff_ms: int) -> DataFrame:
+    """One row per user active and not cancelled before the cutoff: user_id, label and the features f_*.
+
+    Features come from rows before the cutoff, the label from those after it. Rows are
+    first summed per user, session and day, so the distinct counts see few of them.
+    """
+    early = F.col("ts") < cutoff_ms
+    visits = actions.groupBy("user_id", "session_id", F.to_date("event_time").alias("day"), early.alias("early")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("ts").alias("first"), F.max("ts").alias("last"), F.min("registration").alias("registration"),
+        F.count_if(F.col("level") == "paid").alias("paid"), F.count("level").alias("levels"),
+        F.count_if(F.col("page") == CANCEL_PAGE).alias("cancelled"),
+        *[F.count_if(F.col("page") == p).alias(f"page_{i}") for i, p in enumerate(SIGNAL_PAGES)],
+    )
+
+    def before(column: str) -> Column:
+        return F.when(F.col("early"), F.col(column))
+
+    rows, first = F.sum(before("rows")), F.min(before("first"))
+    pages = [F.sum(before(f"page_{i}")) for i in range(len(SIGNAL_PAGES))]
     days = 86_400_000.0
-    return before.groupBy("user_id").agg(
+    users = visits.groupBy("user_id").agg(
+        F.sum(before("cancelled")).alias("_cancelled_before"),
+        (F.sum(F.when(~F.col("early"), F.col("cancelled"))) > 0).alias("_cancelled_after"),
         F.log1p(rows).alias("f_rows"),
-        F.log1p(F.count_distinct("session_id")).alias("f_sessions"),
-        F.log1p(F.count_distinct(F.to_date("event_time"))).alias("f_days"),
-        ((F.lit(cutoff_ms) - F.max("ts")) / days).alias("f_recency"),
-        ((F.lit(cutoff_ms) - F.min("ts")) / days).alias("f_span"),
-        ((F.lit(cutoff_ms) - F.coalesce(F.min("registration"), F.min("ts"))) / days).alias("f_tenure"),
-        F.avg((F.col("level") == "paid").cast("double")).alias("f_paid"),
-        F.max(F.col("page") == "Cancel").cast("double").alias("f_cancel_page"),
-        *page_share,
+        F.log1p(F.count_distinct(before("session_id"))).alias("f_sessions"),
+        F.log1p(F.count_distinct(before("day"))).alias("f_days"),
+        ((F.lit(cutoff_ms) - F.max(before("last"))) / days).alias("f_recency"),
+        ((F.lit(cutoff_ms) - first) / days).alias("f_span"),
+        ((F.lit(cutoff_ms) - F.coalesce(F.min(before("registration")), first)) / days).alias("f_tenure"),
+        F.try_divide(F.sum(before("paid")), F.sum(before("levels"))).alias("f_paid"),
+        (pages[SIGNAL_PAGES.index("Cancel")] > 0).cast("double").alias("f_cancel_page"),
+        *[(count / rows).alias(f"f_{i}") for i, count in enumerate(pages)],
     )
+    label = F.coalesce("_cancelled_after", F.lit(False)).cast("int")
+    return users.where("_cancelled_before = 0").withColumn("label", label).drop("_cancelled_before", "_cancelled_after")
 
 
 def churn_risk(raw_log: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF, holdout_mod: int = 5) -> ChurnResult:
     """Score each active listener's risk of cancelling after ``cutoff``."""
     cutoff_ms = int(cutoff.timestamp() * 1000)
     actions = log_actions(raw_log).where(F.col("user_id").isNotNull())
-    status = actions.groupBy("user_id").agg(
-        F.min("ts").alias("_first_ts"),
-        F.count_if((F.col("page") == CANCEL_PAGE) & (F.col("ts") < cutoff_ms)).alias("_cancelled_before"),
-        F.count_if((F.col("page") == CANCEL_PAGE) & (F.col("ts") >= cutoff_ms)).alias("_cancelled_after"),
-    )
-    users = status.where((F.col("_first_ts") < cutoff_ms) & (F.col("_cancelled_before") == 0)).select(
-        "user_id", (F.col("_cancelled_after") > 0).cast("int").alias("label")
-    )
     # One row per user: small, and read by every training iteration, so keep it cached.
-    data = users.join(_features(actions, cutoff_ms), "user_id").fillna(0.0).persist()
+    data = _labelled_features(actions, cutoff_ms).fillna(0.0).persist()
     feature_cols = [c for c in data.columns if c.startswith("f_")]
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=feature_cols, outputCol="raw_features"),

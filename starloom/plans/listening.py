@@ -52,15 +52,19 @@ def top_artists_by_listeners(raw_log: DataFrame, top: int = 20) -> DataFrame:
 
 
 def daily_active_users(raw_log: DataFrame) -> DataFrame:
-    """Per UTC day of ``ts``: active, playing and paying users, sessions and plays."""
-    a = log_actions(raw_log)
-    is_play = F.col("page") == PLAY_PAGE
-    return a.groupBy(F.to_date("event_time").alias("activity_date")).agg(
+    """Per UTC day of ``ts``: active, playing and paying users, sessions and plays.
+
+    The distinct counts run over one row per day, user and session.
+    """
+    visits = log_actions(raw_log).groupBy(
+        F.to_date("event_time").alias("activity_date"), "user_id", "session_id"
+    ).agg(F.count_if(F.col("page") == PLAY_PAGE).alias("plays"), F.count_if(F.col("level") == "paid").alias("_paid"))
+    return visits.groupBy("activity_date").agg(
         F.count_distinct("user_id").alias("active_users"),
-        F.count_distinct(F.when(is_play, F.col("user_id"))).alias("playing_users"),
-        F.count_distinct(F.when(F.col("level") == "paid", F.col("user_id"))).alias("paid_users"),
+        F.count_distinct(F.when(F.col("plays") > 0, F.col("user_id"))).alias("playing_users"),
+        F.count_distinct(F.when(F.col("_paid") > 0, F.col("user_id"))).alias("paid_users"),
         F.count_distinct("session_id").alias("sessions"),
-        F.count_if(is_play).alias("plays"),
+        F.sum("plays").alias("plays"),
     )
 
 
@@ -91,35 +95,22 @@ def session_summary(raw_log: DataFrame) -> DataFrame:
 def user_level_history(raw_log: DataFrame) -> DataFrame:
     """Slowly changing user dimension: one row per spell of a subscription level.
 
-    Rows of a user are ordered by (ts, session_id, item_in_session). Level
-    changes are found inside (user, hour) chunks, and each chunk's first row
-    is compared with the previous chunk's last row through a window over one
-    summary row per chunk, so no window ever holds all rows of one user: a
-    user with a third of all rows is spread over as many tasks as hours.
+    Rows of a user are ordered by (ts, session_id, item_in_session). First, only
+    rows that change the level inside a (user, hour) chunk and each chunk's first row
+    are kept; the last of them has the level that the chunk ends with. The few that
+    are left are then compared across chunks. So no window ever holds all rows of one
+    user, and a user with a third of all rows is spread over as many tasks as hours.
     """
-    a = log_actions(raw_log).where(F.col("user_id").isNotNull()).select(
-        "user_id", "ts", "session_id", "item_in_session", "level", "first_name", "last_name",
-        F.floor(F.col("ts") / CHUNK_MS).alias("_chunk"),
-    )
     order = ["ts", "session_id", "item_in_session"]
-    in_chunk = Window.partitionBy("user_id", "_chunk").orderBy(*order)
-    a = a.withColumn("_prev_level", F.lag("level").over(in_chunk)).withColumn(
-        "_pos", F.row_number().over(in_chunk)
-    )
-    chunks = a.groupBy("user_id", "_chunk").agg(
-        F.min(F.struct(*order, "level")).alias("_head"), F.max(F.struct(*order, "level")).alias("_tail")
-    )
-    by_chunk = Window.partitionBy("user_id").orderBy("_chunk")
-    chunks = chunks.select(
-        "user_id", "_chunk",
-        F.lag(F.col("_tail.level")).over(by_chunk).alias("_before"),
-        F.lag(F.lit(1)).over(by_chunk).isNotNull().alias("_has_before"),
-    )
-    a = a.join(chunks, ["user_id", "_chunk"])
-    prev = F.when(F.col("_pos") == 1, F.col("_before")).otherwise(F.col("_prev_level"))
-    has_prev = (F.col("_pos") > 1) | F.col("_has_before")
-    starts = a.where(~has_prev | ~prev.eqNullSafe(F.col("level")))
+    chunk = F.floor(F.col("ts") / CHUNK_MS)
     by_user = Window.partitionBy("user_id").orderBy(*order)
+    starts = log_actions(raw_log).where(F.col("user_id").isNotNull()).select(
+        "user_id", *order, "level", "first_name", "last_name", chunk.alias("_chunk")
+    )
+    for window in (Window.partitionBy("user_id", "_chunk").orderBy(*order), by_user):
+        starts = starts.withColumns(
+            {"_before": F.lag("level").over(window), "_pos": F.row_number().over(window)}
+        ).where((F.col("_pos") == 1) | ~F.col("_before").eqNullSafe(F.col("level")))
     spells = starts.select(
         "user_id", "level", "first_name", "last_name", *order,
         F.row_number().over(by_user).cast("int").alias("spell_no"),
@@ -209,10 +200,10 @@ def upgrade_funnel(raw_log: DataFrame) -> DataFrame:
     A view converts when a submit follows it in the same session at a larger
     item; per session that is "first view of the month before the last
     submit of the session", so the test is two aggregations and a join on
-    (user, session) instead of a pairwise self-join.
+    (user, session) instead of a pairwise self-join. Other pages are dropped in the scan.
     """
-    a = log_actions(raw_log).where(F.col("user_id").isNotNull())
-    a = a.where(F.col("page").isin("Upgrade", "Submit Upgrade")).select(
+    a = log_actions(raw_log.where(F.col("page").isin("Upgrade", "Submit Upgrade")))
+    a = a.where(F.col("user_id").isNotNull()).select(
         "user_id", "session_id", "item_in_session", "page",
         F.year("event_time").alias("year"), F.month("event_time").alias("month"),
     )

@@ -28,12 +28,13 @@ PLAY_PAGE = "NextSong"
 
 
 def _line_position(raw: DataFrame) -> Column | None:
-    """Position of each line in its stored file, when the source can tell."""
+    """Position of each line in the stored table (file, then row), when the source can tell."""
+    position = F.struct("_metadata.file_name", "_metadata.row_index")
     try:
-        raw.select(F.col("_metadata.row_index"))
+        raw.select(position)
     except AnalysisException:
         return None
-    return F.col("_metadata.row_index")
+    return position
 
 
 def conform_log(raw: DataFrame) -> DataFrame:

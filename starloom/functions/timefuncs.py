@@ -31,13 +31,13 @@ def in_months(months: Iterable[tuple[int, int]]) -> Column:
     )
 
 
-def calendar_columns(ts: Column) -> dict[str, Column]:
-    """Hour, day of month, ISO week, month, year and Sunday-based weekday of ``ts``."""
+def calendar_columns(ts: Column, monday_first: bool = False) -> dict[str, Column]:
+    """Hour, day of month, ISO week, month, year and weekday of ``ts``; day 0 is Sunday, or Monday if asked for."""
     return {
         "hour": F.hour(ts),
         "day": F.dayofmonth(ts),
         "week": F.weekofyear(ts),
         "month": F.month(ts),
         "year": F.year(ts),
-        "weekday": weekday_sunday0(ts),
+        "weekday": F.weekday(ts) if monday_first else weekday_sunday0(ts),
     }

@@ -57,7 +57,7 @@ def job_query_tables(
         "plays_by_user": (lookups.plays_by_user(raw), ["user_id", "session_id", "item_in_session"]),
         "listeners_by_song": (lookups.listeners_by_song(raw), ["song", "user_id"]),
     }
-    sink.reset_namespace(spark, namespace, f"{out}/{namespace}.db")
+    sink.reset_namespace(spark, namespace, f"{out}/{namespace}.db", use=False)
     for name, (table, sort_key) in layouts.items():
         path = f"{out}/{name}"
         write_lookup_table(table, path, sort_key)

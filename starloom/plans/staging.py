@@ -68,7 +68,7 @@ def conform_log_columns(raw: DataFrame) -> dict[str, Column]:
         "location": F.col("location"),
         "method": F.col("method"),
         "page": F.col("page"),
-        "registration": F.col("registration").try_cast("bigint"),
+        "registration": F.when(F.col("registration") % 1 == 0, F.col("registration").try_cast("bigint")),
         "session_id": F.col("sessionId").try_cast("int"),
         "song": F.col("song"),
         "status": F.col("status").try_cast("int"),
@@ -92,7 +92,7 @@ def stage_log_events(raw: DataFrame) -> Staged:
         (F.col("itemInSession").isNotNull() & typed["item_in_session"].isNull(), "item_in_session: out of range"),
         (F.col("sessionId").isNotNull() & typed["session_id"].isNull(), "session_id: out of range"),
         (F.col("status").isNotNull() & typed["status"].isNull(), "status: out of range"),
-        (F.col("registration").isNotNull() & typed["registration"].isNull(), "registration: out of range"),
+        (F.col("registration").isNotNull() & typed["registration"].isNull(), "registration: not a whole bigint"),
     ]
     df = raw.select(
         *[v.alias(k) for k, v in typed.items()],

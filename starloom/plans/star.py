@@ -140,10 +140,10 @@ def users_distinct_from_plays(play_rows: DataFrame) -> DataFrame:
     return users.select("user_id", "first_name", "last_name", "gender", "level").distinct()
 
 
-def time_rows(start_times: DataFrame) -> DataFrame:
-    """Calendar attributes of each distinct ``start_time``."""
+def time_rows(start_times: DataFrame, monday_first: bool = False) -> DataFrame:
+    """Calendar attributes of each distinct ``start_time``; weekdays count from Sunday, or from Monday if asked for."""
     distinct = start_times.select("start_time").where(F.col("start_time").isNotNull()).distinct()
-    cal = calendar_columns(F.col("start_time"))
+    cal = calendar_columns(F.col("start_time"), monday_first)
     return distinct.select("start_time", *[cal[c].alias(c) for c in ("hour", "day", "week", "month", "year", "weekday")])
 
 

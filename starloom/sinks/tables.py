@@ -78,13 +78,14 @@ def write_csv_quoted(df: DataFrame, path: str) -> None:
 
 
 # ------------------------------------------------------------------ catalog tables
-def reset_namespace(spark: SparkSession, name: str, location: str | None = None, drop: bool = False) -> None:
-    """Create a database if absent (dropping it first when ``drop``) and make it current."""
+def reset_namespace(spark: SparkSession, name: str, location: str | None = None, drop: bool = False, use: bool = True) -> None:
+    """Create a database if absent (dropping it first when ``drop``) and make it current unless told not to."""
     if drop:
         spark.sql(f"DROP DATABASE IF EXISTS {name} CASCADE")
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}{where}")
-    spark.catalog.setCurrentDatabase(name)
+    if use:
+        spark.catalog.setCurrentDatabase(name)
 
 
 def _ddl(schema: T.StructType) -> str:

@@ -45,6 +45,7 @@ def test_calendar_attributes_in_utc(spark):
     assert (rows[1].year, rows[1].week, rows[1].day) == (2018, 1, 31)  # 2018-12-31 is ISO week 1
     assert rows[1].s == dt.datetime(2018, 12, 31, 0, 0, 0)  # .999 ms is truncated
     assert rows[2].weekday == 0  # 2018-11-04 is a Sunday
+    assert df.select(calendar_columns(start, monday_first=True)["weekday"]).collect()[2][0] == 6
 
 
 def test_location_and_user_agent_parsing(spark):
@@ -73,17 +74,18 @@ def _log_rows(spark, rows):
 
 
 def test_stage_log_events_rejects_bad_user_ids(spark):
-    # made-up log lines for the test: one logged-out line, one malformed user id, one too large a session
-    raw = _log_rows(spark, [{"userId": ""}, {"userId": "12x"}, {"sessionId": 2**40}, {"userAgent": '"Agent/1"'}])
+    # made-up log lines for the test: one logged-out line, one malformed user id, one too large a session,
+    # one registration between two milliseconds
+    raw = _log_rows(spark, [{"userId": ""}, {"userId": "12x"}, {"sessionId": 2**40}, {"userAgent": '"Agent/1"'}, {"registration": 1.5}])
     staged = stage_log_events(raw)
     rows = staged.rows.collect()
     assert len(rows) == 2
     assert {r.user_id for r in rows} == {None, 5}
     assert {r.user_agent for r in rows} == {None, '"Agent/1"'}
     reasons = sorted(r.reason for r in staged.rejects.collect())
-    assert reasons == ["session_id: out of range", "user_id: not a whole int"]
+    assert reasons == ["registration: not a whole bigint", "session_id: out of range", "user_id: not a whole int"]
     counts = staged.counts().collect()[0]
-    assert (counts.read, counts.kept, counts.rejected) == (4, 2, 2)
+    assert (counts.read, counts.kept, counts.rejected) == (5, 2, 3)
 
 
 def test_stage_csv_events_parses_text(spark):

@@ -1,5 +1,6 @@
 """Whole jobs over the stored tables: gated replacement, partition reloads, reruns."""
 
+import csv
 import datetime as dt
 import json
 import os
@@ -10,10 +11,11 @@ from conftest import data_dir
 from oracle import diff, reference_sql
 from pyspark.sql import functions as F
 
-from starloom.jobs.other_jobs import gated_load, job_benefit_mart, month_range, reload_period
+from starloom.jobs.other_jobs import gated_load, job_benefit_mart, job_query_tables, month_range, reload_period
 from starloom.jobs.star_jobs import job_checked_refresh, job_lake_star, job_merge_star, merged_users
 from starloom.operators.quality import QualityCheckError
 from starloom.plans.star import fact_plays
+from starloom.schemas import LISTEN_CSV_RAW
 from starloom.sinks import tables
 from starloom.sinks.tables import write_table
 from starloom.sinks.versions import served
@@ -194,3 +196,31 @@ def test_incremental_users_keep_two_versions(spark, scratch):
     incremental_star(spark, log_root, records, f"{scratch}/star", f"{scratch}/progress", files_per_trigger=1)
     assert [(u.user_id, u.level) for u in current_users(spark, f"{scratch}/star").collect()] == [(3, "paid")]
     assert sorted(p.name for p in Path(f"{scratch}/star/users").glob("slot=*")) == ["slot=0", "slot=1"]
+
+
+def test_query_tables_answer_their_lookups(spark, scratch):
+    # made-up plays: (user, session, item, artist, song)
+    lines = [
+        ("77", 5, 0, "A", "S1"), ("77", 5, 1, 'B "x", y', "S2"), ("77", 9, 0, "A", "S1"),
+        ("8", 3, 2, "A", "S1"), ("8", 3, 4, "", ""),
+    ]
+    columns = LISTEN_CSV_RAW.fieldNames()
+    Path(f"{scratch}/csv").mkdir()
+    with open(f"{scratch}/csv/2018-11-01-events.csv", "w", newline="") as file:
+        writer = csv.DictWriter(file, columns, restval="")
+        writer.writeheader()
+        for user, session, item, artist, song in lines:
+            writer.writerow(dict(
+                userId=user, sessionId=session, itemInSession=item, artist=artist, song=song, firstName=f"F{user}",
+                lastName="L", length="1.5", ts="1.54111E+12",
+            ))
+    current = spark.catalog.currentDatabase()
+    for _ in range(2):
+        result = job_query_tables(spark, f"{scratch}/csv", f"{scratch}/out", "starloom_lookups")
+        assert result.extract_lines == 4 and result.plays_by_session.count() == 4
+        assert [tuple(r) for r in result.song_at_session_item.collect()] == [(3, 2, "A", "S1", 1.5)]
+        assert [tuple(r) for r in result.user_session_playlist.collect()] == [
+            (0, "A", "S1", "F77", "L"), (1, 'B "x", y', "S2", "F77", "L")
+        ]
+        assert sorted(tuple(r) for r in result.song_listeners.collect()) == [(8, "F8", "L"), (77, "F77", "L")]
+        assert spark.catalog.currentDatabase() == current

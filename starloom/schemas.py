@@ -86,6 +86,7 @@ STORED_ACTIONS = _struct(
     ("session_id", I), ("item_in_session", I), ("ts", L), ("user_id", I), ("page", S), ("level", S),
     ("song", S), ("artist", S), ("length", D), ("source_file", S),
 )
+HOURLY_PLAYS = _struct(("window_start", T.TimestampType()), ("plays", L), ("listeners", L))
 _SEEN = _struct(("ts", L), ("session_id", I), ("item_in_session", I))
 USER_VERSIONS = T.StructType(
     [*USERS.fields, *_struct(("first_seen", _SEEN), ("last_seen", _SEEN), ("version", L), ("slot", I)).fields]

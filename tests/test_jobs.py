@@ -147,6 +147,10 @@ def test_streams_recover_from_a_first_batch_without_plays(spark, scratch):
     (Path(log_root) / "log_data" / "2018" / "11" / "2018-11-02-events.json").write_text(json.dumps(play))
     plays_per_hour_stream(spark, log_root, paths)
     assert [r.plays for r in hourly_plays(spark, paths.output).collect()] == [1]
+    late = play | {"itemInSession": 2, "ts": play["ts"] + 1000, "userId": "4"}
+    (Path(log_root) / "log_data" / "2018" / "11" / "2018-11-05-events.json").write_text("\n".join(map(json.dumps, [play, late])))
+    plays_per_hour_stream(spark, log_root, paths)
+    assert [(r.plays, r.listeners) for r in hourly_plays(spark, paths.output).collect()] == [(2, 2)]
 
 
 def test_source_file_is_decoded(spark, scratch):

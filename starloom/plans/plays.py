@@ -28,8 +28,8 @@ PLAY_PAGE = "NextSong"
 
 
 def _line_position(raw: DataFrame) -> Column | None:
-    """Position of each line in the stored table (file, then row), when the source can tell."""
-    position = F.struct("_metadata.file_name", "_metadata.row_index")
+    """Position of each line in the stored table (file by hash of its name, then row), when the source can tell."""
+    position = F.struct(F.xxhash64("_metadata.file_name"), "_metadata.row_index")
     try:
         raw.select(position)
     except AnalysisException:

@@ -161,16 +161,13 @@ def star_query(raw_log: DataFrame, records: DataFrame) -> DataFrame:
     """Plays and distinct listeners by artist name and current level, starting from the fact.
 
     Plays are counted per artist and user before they meet the dimensions in their
-    one-row-per-key forms, so no play counts twice and joins see few rows. A user's
-    current level is that of the user's last play.
+    one-row-per-key forms, so no play counts twice and joins see few rows.
     """
     matched = match_exact(plays(raw_log), song_match_keys(records))
-    pairs = matched.groupBy("artist_id", "user_id").agg(
-        F.count(F.lit(1)).alias("_plays"), F.max(F.struct(*PLAY_ORDER, "level")).alias("_last")
-    )
-    levels = pairs.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.max("_last")["level"].alias("level"))
+    pairs = matched.groupBy("artist_id", "user_id").agg(F.count(F.lit(1)).alias("_plays"))
+    levels = dim_users_current(raw_log).select("user_id", "level")
     artists = dim_artists(records).select("artist_id", F.col("name").alias("artist_name"))
-    joined = pairs.drop("_last").join(artists, "artist_id", "left").join(levels, "user_id", "left")
+    joined = pairs.join(artists, "artist_id", "left").join(levels, "user_id", "left")
     return joined.groupBy("artist_name", "level").agg(
         F.sum("_plays").alias("plays"), F.count_distinct("user_id").alias("listeners")
     )

@@ -4,7 +4,8 @@ Everything here is an expression over columns; no Python runs in tasks. A text i
 described by counts and by two histograms: its characters by class, and its words by
 whether they are common words of a language. The references are the mean histograms
 of each language in the corpus itself, a few rows. A text is kept if its
-Jensen-Shannon distance to the nearest reference is small.
+Jensen-Shannon distance to its own language's reference, or to that of a widespread
+language (texts can be labelled wrongly), is small.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ COMMON_WORDS = {
     "fr": ("le", "les", "et", "des", "est", "du", "un", "une", "pour", "dans", "sur", "par", "au", "aux", "avec", "pas", "ce", "il"),
     "es": ("el", "los", "y", "las", "del", "se", "por", "con", "una", "su", "para", "es", "al", "lo", "como", "más", "o", "no"),
 }
+#: The mean of fewer texts says little about a language.
+REFERENCE_TEXTS = 10
 CHARACTER_CLASSES = {"capital": "A-Z", "digit": "0-9", "stop": ".,;:", "symbol": "#*$%&|<>", "mark": "!?=+/\\\\_@~^"}
 
 
@@ -99,15 +102,13 @@ def _shares(histogram: Column) -> Column:
     return F.transform(histogram, lambda n: n / total)
 
 
-def _distance(shares: Column, reference: list[float]) -> Column:
-    """Jensen-Shannon distance (base 2, from 0 to 1) of an array of shares to constant shares."""
+def _distance(shares: Column, reference: Column) -> Column:
+    """Jensen-Shannon distance (base 2, from 0 to 1) of two arrays of shares."""
 
     def part(a: Column, middle: Column) -> Column:
         return F.when(a > 0, a * F.log2(a / middle)).otherwise(0.0)
 
-    pairs = F.zip_with(
-        shares, F.array(*map(F.lit, reference)), lambda p, q: part(p, (p + q) / 2) + part(q, (p + q) / 2)
-    )
+    pairs = F.zip_with(shares, reference, lambda p, q: part(p, (p + q) / 2) + part(q, (p + q) / 2))
     return F.sqrt(F.greatest(F.aggregate(pairs, F.lit(0.0), lambda a, b: a + b) / 2, F.lit(0.0)))
 
 
@@ -117,31 +118,41 @@ def judge_quality(docs: DataFrame, most_distant: float = 0.2, least_words: int =
     Reads doc_id, text and lang; words are runs of characters other than ASCII white
     space. Returns the counts of :func:`text_counts`, ``base_failed`` (fewer than 50
     words, or more than half of them in repeated runs of three), ``divergence`` (the mean
-    distance of both histograms to the nearest language reference) and ``kept``: neither
-    failed nor, for texts of ``least_words`` or more, further than ``most_distant`` from
-    every reference. A reference is the mean of a language's texts of that length; languages
-    with less than one in a hundred of them have none. Without references no text
-    diverges. Null and empty texts have no words and fail.
+    distance of both histograms to the nearest reference) and ``kept``: neither failed
+    nor, for texts of ``least_words`` or more, further than ``most_distant`` from every
+    reference. A reference is the mean of a language's texts of that length. Each text is
+    compared with its own language, however rare, and with the languages that have one in
+    a hundred texts or more. Texts of languages with fewer than REFERENCE_TEXTS such texts
+    don't diverge, nor does any without references. Null and empty texts have no words and fail.
     """
     counts = materialize(text_counts(docs))
     long_enough = counts.where(F.col("n_words") >= least_words)
-    bins = [
-        F.avg(_shares(F.col(name))[i]).alias(f"{name}_{i}")
-        for name, size in (("characters", len(CHARACTER_CLASSES) + 1), ("common", len(COMMON_WORDS) + 1))
-        for i in range(size)
-    ]
-    total = long_enough.count()
-    means = long_enough.where("lang is not null").groupBy("lang").agg(F.count(F.lit(1)).alias("n"), *bins)
-    split = len(CHARACTER_CLASSES) + 1
-    references = [list(r[2:]) for r in means.where(F.col("n") * 100 >= total).orderBy("lang").collect()]
+
+    def mean(name: str, size: int) -> Column:
+        return F.array(*(F.avg(_shares(F.col(name))[i]) for i in range(size)))
+
+    means = materialize(long_enough.where("lang is not null").groupBy("lang").agg(
+        F.count(F.lit(1)).alias("n_texts"),
+        mean("characters", len(CHARACTER_CLASSES) + 1).alias("own_characters"), mean("common", len(COMMON_WORDS) + 1).alias("own_common"),
+    ))
+    widespread = (F.col("n_texts") >= REFERENCE_TEXTS) & (F.col("n_texts") * 100 >= long_enough.count())
+
+    def distance(characters: Column, common: Column) -> Column:
+        return (_distance(F.col("character_shares"), characters) + _distance(F.col("common_shares"), common)) / 2
+
     distances = [
-        (_distance(F.col("character_shares"), r[:split]) + _distance(F.col("common_shares"), r[split:])) / 2 for r in references
+        distance(F.array(*map(F.lit, r["own_characters"])), F.array(*map(F.lit, r["own_common"])))
+        for r in means.where(widespread).orderBy("lang").collect()
     ]
-    nearest = F.least(*distances, F.lit(1.0)) if distances else F.lit(0.0)
+    own = F.when(F.col("n_texts") >= REFERENCE_TEXTS, distance(F.col("own_characters"), F.col("own_common")))
+    nearest = F.when(F.col("n_texts") < REFERENCE_TEXTS, 0.0).when(
+        F.col("n_texts").isNotNull() | F.lit(bool(distances)), F.least(*distances, own, F.lit(1.0))
+    ).otherwise(0.0)
     failed = (F.col("n_words") < 50) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50)
     return (
-        counts.withColumn("character_shares", _shares(F.col("characters"))).withColumn("common_shares", _shares(F.col("common")))
+        counts.join(means.where(~widespread), "lang", "left").select(*counts.columns, "n_texts", "own_characters", "own_common")
+        .withColumn("character_shares", _shares(F.col("characters"))).withColumn("common_shares", _shares(F.col("common")))
         .withColumn("divergence", nearest).withColumn("base_failed", failed)
         .withColumn("kept", ~failed & ((F.col("n_words") < least_words) | (F.col("divergence") <= most_distant)))
-        .drop("character_shares", "common_shares")
+        .drop("character_shares", "common_shares", "n_texts", "own_characters", "own_common")
     )

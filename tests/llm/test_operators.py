@@ -15,7 +15,7 @@ from starloom.llm.contamination import contaminated_documents
 from starloom.llm.near_duplicates import similar_documents
 from starloom.llm.page_text import extract_pages
 from starloom.llm.personal_data import find_personal_data, fit_secrets, redact_texts
-from starloom.llm.quality_rules import judge_quality
+from starloom.llm.quality_rules import COMMON_WORDS, judge_quality
 from starloom.llm.quality_votes import fit_quality, keep_good_texts, score_quality
 from starloom.llm.queries import tokenizer_definition
 from starloom.llm.repeated_passages import remove_repeated_passages
@@ -196,3 +196,13 @@ def test_rules_match_plain_counts(spark, odd_rows):
         want[i, len(w), sum(map(len, w)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(covered)] += 1
     assert got == want
     assert judge_quality(documents(spark, [])).collect() == []
+
+
+def test_rare_languages_are_judged_by_their_own_texts(spark):
+    def text(lang, seed):
+        return " ".join(np.random.default_rng(seed).choice([*COMMON_WORDS[lang], "x" * 8, "y" * 6], 60))
+
+    rows = [(i, text("en", i), "en") for i in range(2000)] + [(3000 + i, text("fr", i), "fr") for i in range(15)]
+    rows += [(4000, text("es", 1), "es"), (5000, "#%$& 12 " * 10 + words(50, 1).upper(), "fr")]
+    judged = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).where("not base_failed").collect()
+    assert len(judged) == len(rows) and {r.doc_id for r in judged if not r.kept} == {5000}

@@ -6,15 +6,16 @@ as one hash that tasks can combine in any order. Tokens with equal vectors are m
 by the same part of the template; classes that most pages share are valid, and their
 tokens nest by their places. What the template leaves open are slots, and the slot
 with the article is the one whose pages' text is read: an ``article`` or ``main``
-element if the template has one, else the innermost container with most of the text.
-Elements whose name, id or class marks them as menus, adverts, notices, forms,
-comments and the like are never read.
+element if the template has one with most of the text, else the innermost container with
+practically all of it, main headings included. Elements whose name, id or class marks them
+as menus, adverts, notices, forms, comments and the like are not read.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -32,36 +33,50 @@ _MARKUP = re.compile(
 _NAMES = re.compile(r"\b(id|class|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
+_NAMED = frozenset(("article", "main"))
 _CONTAINERS = frozenset("article main section div td body center".split())
 _UNREAD = frozenset("head title nav footer aside form button select option menu dialog fieldset header".split())
-_MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|gdpr|popup|modal|newsletter|subscri\w*"
-    r"|side-?bar|menus?|nav\w*|breadcrumbs?|share|sharing|social|related|recommend\w*|comments?|repl(?:y|ies)|respond|disqus"
-    r"|footer|masthead|toolbar|widget|search|login)(?:$|[\s_-])",
-    re.I,
+#: Parts of names that only matter beside the article has, and those that a frame around the whole page can have as well.
+_BESIDE = re.compile(r"ads?|advert\w*|sponsor\w*|cookies?|consent|gdpr|popup|comments?|reply|replies|respond|disqus")
+_OFTEN_BESIDE = re.compile(
+    r"promo\w*|banner|notices?|modal|newsletter|subscri\w*|sidebar|menus?|nav\w*|breadcrumbs?|share|sharing|social|related"
+    r"|recommend\w*|footer|masthead|toolbar|widgets?|search|login"
 )
-_MOST = 0.5
+#: What such names are combined with; with other words (has-sidebar, category-social) they say something else.
+_LAYOUT = re.compile(
+    r"\d*|area|articles?|bar|block|body|bottom|box|buttons?|container|form|global|group|icons?|inner|items?|left|links?|list|main|mobile"
+    r"|outer|overlay|page|posts?|primary|right|secondary|section|site|slot|stories|text|title|top|unit|wrap|wrapper"
+)
+_MOST, _PRACTICALLY_ALL = 0.5, 0.95
 #: A host's pages meet its template in so many tasks, so that a host with a third of all pages doesn't fill one.
 HOST_SHARES = 64
 
 
-def text_runs(html: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
-    """The texts of a page in order: open elements, whether the text is unread matter, and the text.
+@lru_cache(maxsize=1 << 14)
+def _beside(names: str) -> int:
+    """Whether ids and classes mark matter beside the article: 2 for yes, 1 for yes unless most of the page is inside, else 0."""
+    found = 0
+    for name in names.lower().replace("side-bar", "sidebar").split():
+        kinds = [2 if _BESIDE.fullmatch(p) else 1 if _OFTEN_BESIDE.fullmatch(p) else 0 if _LAYOUT.fullmatch(p) else -1 for p in re.split("[-_]", name)]
+        if min(kinds) >= 0:
+            found = max(found, *kinds, 0)
+    return found
 
-    A block boundary is a text of one space. Elements left open close with their parents.
-    """
+
+def _parsed(html: str) -> Iterator[tuple[tuple[str, ...], bool, tuple[int, ...], str]]:
+    """The runs of :func:`text_runs`, with the places of open elements that are unread unless most of the page is inside."""
     path: list[str] = []
-    unread = [False]
+    unread: list[tuple[bool, tuple[int, ...]]] = [(False, ())]
     done = 0
     for m in _MARKUP.finditer(html):
         if m.start() > done:
-            yield tuple(path), unread[-1], unescape(html[done : m.start()])
+            yield tuple(path), *unread[-1], unescape(html[done : m.start()])
         done = m.end()
         name = (m[3] or "").lower()
         if not name:
             continue
         if name not in _INLINE:
-            yield tuple(path), unread[-1], " "
+            yield tuple(path), *unread[-1], " "
         if m[2]:
             for i in range(len(path) - 1, -1, -1):
                 if path[i].partition(".")[0] == name:
@@ -72,38 +87,65 @@ def text_runs(html: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
                 path.pop()
                 unread.pop()
             marks = " ".join(sorted(" ".join(filter(None, n[1:])) for n in _NAMES.findall(m[4]))) if "=" in m[4] else ""
-            inside = any(p.startswith(("article", "main")) for p in path)
-            skip = name in _UNREAD and not (name == "header" and inside) or bool(marks and _MARKS.search(marks))
+            inside = any(p.partition(".")[0] in _NAMED for p in path)
+            skip, frames = unread[-1]
+            if name in _UNREAD and not (name == "header" and inside):
+                skip = True
+            elif marks and name not in ("body", "html") and (inside or name not in _NAMED):
+                beside = _beside(marks)
+                skip = skip or beside == 2 or beside == 1 and name not in _CONTAINERS
+                frames = (*frames, m.start()) if beside == 1 and name in _CONTAINERS else frames
             path.append(f"{name}.{marks}" if marks else name)
-            unread.append(unread[-1] or skip and name not in ("body", "html"))
+            unread.append((skip, frames))
     if done < len(html) and not html[done:].startswith("<"):
-        yield tuple(path), unread[-1], unescape(html[done:])
+        yield tuple(path), *unread[-1], unescape(html[done:])
+
+
+def text_runs(html: str) -> list[tuple[tuple[str, ...], bool, str]]:
+    """The texts of a page in order: open elements, whether the text is unread matter, and the text.
+
+    A block boundary is a text of one space. Elements left open close with their parents.
+    """
+    runs = list(_parsed(html))
+    held: dict[int, int] = {}
+    total = 0
+    for _, skip, frames, text in runs:
+        size = 0 if skip else len(text.strip())
+        total += size
+        for frame in frames:
+            held[frame] = held.get(frame, 0) + size
+    beside = {frame for frame, size in held.items() if size <= _MOST * total}
+    return [(path, skip or not beside.isdisjoint(frames), text) for path, skip, frames, text in runs]
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Combine the tokens of a task's pages: pages with the token, hash of its occurrences, characters to read below it."""
+    """Combine the tokens of a task's pages: pages with the token, hash of its occurrences, characters to read below it, and those in main headings."""
     for piece in pieces(batches, "html"):
         totals: dict[tuple[str, str], list[int]] = {}
         for page, host, html in zip(*(piece.column(c).to_pylist() for c in ("page_id", "host", "html"))):
-            times: dict[str, list[int]] = {"": [1, 0]}
+            times: dict[str, list[int]] = {"": [1, 0, 0]}
             before: tuple[str, ...] = ()
             for path, skip, text in text_runs(html or ""):
                 size = 0 if skip else len(text.strip())
+                heading = size if any(p.partition(".")[0] == "h1" for p in path) else 0
                 for depth in range(1, len(path) + 1):
                     if path[depth - 1].partition(".")[0] in _CONTAINERS:
-                        seen = times.setdefault("/".join(path[:depth]), [0, 0])
+                        seen = times.setdefault("/".join(path[:depth]), [0, 0, 0])
                         seen[0] += path[:depth] != before[:depth]
                         seen[1] += size
+                        seen[2] += heading
                 times[""][1] += size
+                times[""][2] += heading
                 before = path
-            for token, (n, size) in times.items():
-                total = totals.setdefault((host, token), [0, 0, 0])
+            for token, (n, size, heading) in times.items():
+                total = totals.setdefault((host, token), [0, 0, 0, 0])
                 total[0] += 1
                 total[1] ^= xxhash.xxh64_intdigest(f"{page} {n}") >> 1
                 total[2] += size
-        rows = [{"host": h, "token": t, "pages": n, "vector": v, "size": s} for (h, t), (n, v, s) in totals.items()]
+                total[3] += heading
+        rows = [{"host": h, "token": t, "pages": n, "vector": v, "size": s, "headings": g} for (h, t), (n, v, s, g) in totals.items()]
         yield pa.RecordBatch.from_pylist(rows, schema=pa.schema(
-            [("host", pa.string()), ("token", pa.string()), ("pages", pa.int64()), ("vector", pa.int64()), ("size", pa.int64())]
+            [("host", pa.string()), ("token", pa.string()), ("pages", pa.int64()), ("vector", pa.int64()), ("size", pa.int64()), ("headings", pa.int64())]
         ))
 
 
@@ -113,30 +155,37 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     ``pages`` has page_id, host and html. Hosts whose template has no such slot are missing.
     """
     tokens = pages.select("page_id", "host", "html").mapInArrow(
-        _tokens, "host string, token string, pages bigint, vector bigint, size bigint"
-    ).groupBy("host", "token").agg(F.sum("pages").alias("pages"), F.bit_xor("vector").alias("vector"), F.sum("size").alias("size"))
-    hosts = tokens.where("token = ''").select("host", F.col("pages").alias("all_pages"), F.col("size").alias("all_size"))
+        _tokens, "host string, token string, pages bigint, vector bigint, size bigint, headings bigint"
+    ).groupBy("host", "token").agg(
+        F.sum("pages").alias("pages"), F.bit_xor("vector").alias("vector"), F.sum("size").alias("size"), F.sum("headings").alias("headings")
+    )
+    hosts = tokens.where("token = ''").select(
+        "host", F.col("pages").alias("all_pages"), F.col("size").alias("all_size"), F.col("headings").alias("all_headings")
+    )
     common = tokens.where("token <> ''").join(hosts, "host").where(F.col("pages") >= _MOST * F.col("all_pages"))
     depth = F.size(F.split("token", "/"))
     named = F.element_at(F.split("token", "/"), -1).rlike(r"^(article|main)(\.|$)")
-    classes = common.groupBy("host", "vector").agg(
-        F.max(F.struct(named.alias("named"), depth.alias("depth"), "size", F.col("token").alias("slot"))).alias("inner"),
-        F.first("all_size").alias("all_size"),
-    ).where(F.col("inner.named") | (F.col("inner.size") >= _MOST * F.col("all_size")))
-    best = F.max(F.struct("inner.named", F.when(F.col("inner.named"), -F.col("inner.depth")).otherwise(F.col("inner.depth")), "inner.size", "inner.slot"))
-    return classes.groupBy("host").agg(best.alias("best")).select("host", F.col("best.slot").alias("slot"))
+    whole = (F.col("size") >= _PRACTICALLY_ALL * F.col("all_size")) & (F.col("headings") >= _PRACTICALLY_ALL * F.col("all_headings"))
+    fit = common.where(whole | named & (F.col("size") >= _MOST * F.col("all_size")))
+    # the innermost element with practically all text, else the outermost named one
+    rank = F.struct(named.alias("named"), whole.alias("whole"), F.when(whole, depth).otherwise(-depth).alias("depth"), "size", F.col("token").alias("slot"))
+    classes = fit.groupBy("host", "vector").agg(F.max(rank).alias("best"))
+    return classes.groupBy("host").agg(F.max("best").alias("best")).select("host", F.col("best.slot").alias("slot"))
 
 
 def main_text(html: str | None, slot: str | None) -> str:
-    """The text to read in a slot; without the slot, that of article or main elements, else of the whole page."""
+    """The text to read in a slot, or else in article or main elements, if most of the page's is there; else that of the whole page."""
     runs = [(path, text) for path, skip, text in text_runs(html or "") if not skip]
     place = tuple((slot or "").split("/"))
-    inside = [text for path, text in runs if path[: len(place)] == place]
-    if not any(map(str.strip, inside)):
-        inside = [text for path, text in runs if any(p.partition(".")[0] in ("article", "main") for p in path)]
-    if not any(map(str.strip, inside)):
-        inside = [text for _, text in runs]
-    return " ".join("".join(inside).split())
+    every = " ".join("".join(text for _, text in runs).split())
+    for inside in (
+        (text for path, text in runs if path[: len(place)] == place),
+        (text for path, text in runs if any(p.partition(".")[0] in _NAMED for p in path)),
+    ):
+        found = " ".join("".join(inside).split())
+        if found and len(found) >= _MOST * len(every):
+            return found
+    return every
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -183,6 +183,22 @@ def test_main_text_without_the_rest(spark):
     assert got == {**{b + i: f"Head & tail One two three Four {i}" for b in (0, 10) for i in range(5)}, 20: "", 21: "", 22: "plain < text"}
 
 
+def test_main_text_is_whole(spark):
+    lead, body, card = words(40, 1), words(60, 2), "<article class=card>Read more</article>" * 3
+    split_story = f"<body><div class=content><h1>Head</h1><p>{lead}</p><div class=text>{body}</div></div><div id=comments>Nice</div></body>"
+    story = f"<body><div class=story><h1>Head</h1>{body}</div>{{}}</body>"
+    named = "<body><{0} class='{1}'><h1>Head</h1>" + body + "</{0}><div class='nav-menu'>Menu</div></body>"
+    forms = {
+        "a": ([split_story] * 4, f"Head {lead} {body}"), "b": ([story.format(""), story.format(card)] * 2, f"Head {body}"),
+        "c": ([named.format("article", "post category-social")] * 3, f"Head {body}"),
+        "d": ([named.format("div", "content has-sidebar")] * 3, f"Head {body}"), "e": ([named.format("div", "widget")] * 3, f"Head {body}"),
+    }
+    rows = [(i, f"http://{host}.example/{i}", html) for host, (pages, _) in forms.items() for i, html in enumerate(pages)]
+    for r in extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect():
+        assert r.text.startswith(forms[r.url[7]][1]), r.url
+        assert "Menu" not in r.text and "Nice" not in r.text
+
+
 def test_rules_match_plain_counts(spark, odd_rows):
     rows = odd_rows + [(30, "x\nx\n \n\ny # x"), (31, "a b c a b c a " + words(60, 12))]
     got = Counter(tuple(r[c] for c in ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")) for r in judge_quality(documents(spark, rows)).collect())

@@ -8,7 +8,8 @@ These weights bound the best score of a passage, first over the whole index, the
 block by block; most passages end there, in array operations over a whole batch.
 The others walk the posting lists and skip blocks whose bounds are too low. For
 each retrieved item, the overlap of question and answer with the document is then
-verified by runs of words.
+verified by runs of words. It is judged where it is densest, so that edited and partly
+quoted items are found as well.
 """
 
 from __future__ import annotations
@@ -54,9 +55,11 @@ class ItemIndex:
         owners, entries = [], []
         for i, (asked, told) in enumerate(self.parts):
             words = np.concatenate([asked, told])
-            for part in np.array_split(words, max(1, -(-len(words) // ENTRY_WORDS))) if len(words) else []:
+            # entries of long items overlap by half, so that any long quotation fills most of one
+            for begin in range(0, max(len(words) - ENTRY_WORDS // 2, min(1, len(words))), ENTRY_WORDS // 2):
+                begin = max(0, min(begin, len(words) - ENTRY_WORDS))
                 owners.append(i)
-                entries.append(part)
+                entries.append(words[begin : begin + ENTRY_WORDS])
         by_length = sorted(range(len(entries)), key=lambda e: len(entries[e]))
         self.owners, entries = [owners[e] for e in by_length], [entries[e] for e in by_length]
         lengths = np.array([len(e) for e in entries], float)
@@ -138,11 +141,20 @@ class ItemIndex:
                     x[0] = bisect_left(x[2], entry, x[0])
 
     def overlap(self, item: int, words: np.ndarray) -> tuple[float, float | None]:
-        """The shares of the runs of words of question and answer that a document has (None: no such text)."""
+        """How much of question and answer a document has (None: no such text).
+
+        That is the share of words in runs that the document has too, in the ENTRY_WORDS
+        neighbouring words with most of them.
+        """
         out = []
         for part in self.parts[item]:
-            size = min(self.run, len(part))
-            out.append(float(np.isin(phrase_hashes(part, size), phrase_hashes(words, size)).mean()) if size else None)
+            size, width = min(self.run, len(part)), min(ENTRY_WORDS, len(part))
+            if not size:
+                out.append(None)
+                continue
+            shared = np.isin(phrase_hashes(part, size), phrase_hashes(words, size))
+            sums = np.concatenate([[0], np.cumsum(np.convolve(shared, np.ones(size)) > 0.5)])
+            out.append(float((sums[width:] - sums[:-width]).max() / width))
         return out[0], out[1]
 
 
@@ -186,14 +198,15 @@ def _search_documents(index: ItemIndex, threshold: float, overlap: float):
 
 
 def contaminated_documents(
-    docs: DataFrame, items: DataFrame, threshold: float = 0.5, overlap: float = 0.8, run: int = 5
+    docs: DataFrame, items: DataFrame, threshold: float = 0.5, overlap: float = 0.6, run: int = 3
 ) -> DataFrame:
     """Pairs of documents and the test items that they contain.
 
     ``docs`` has doc_id and text, ``items`` item_id, question and answer (null if an
     item is one text). A pair is returned if a passage of the document scores
-    ``threshold`` or more for the item and at least the share ``overlap`` of the runs of
-    ``run`` words of the question, and of the answer, occur in the document. Returns
+    ``threshold`` or more for the item and at least the share ``overlap`` of the words of
+    the question, and of the answer, are in runs of ``run`` words that occur in the
+    document; of longer texts, the ENTRY_WORDS words with the largest share count. Returns
     doc_id, item_id, score, question_overlap and answer_overlap.
 
     Words are compared without case (of ASCII letters) and punctuation; a text with

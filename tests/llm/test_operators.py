@@ -104,6 +104,17 @@ def test_leaks_need_question_and_answer(spark):
     assert contaminated_documents(docs, items.limit(0)).collect() == []
 
 
+def test_edited_and_partly_quoted_items_are_leaks(spark):
+    short, long = words(12, 20).split(), words(150, 21).split()
+    items = spark.createDataFrame([(1, " ".join(short), None), (2, " ".join(long), None)], "item_id int, question string, answer string")
+    around = words(200, 22)
+    docs = documents(spark, [
+        (1, " ".join([around, *short[:6], "edited", *short[7:], around])), (2, " ".join([around, *long[:100], around])),
+        (3, " ".join([around, *long[45:100], around])), (4, " ".join([around, *short[:4], around, *long[:20]])), (5, " ".join(sorted(long))),
+    ])
+    assert sorted((r.doc_id, r.item_id) for r in contaminated_documents(docs, items).collect()) == [(1, 1), (2, 2), (3, 2)]
+
+
 TEXTS = [None, "", "Hello  world\n\n x", "a<|endoftext|>  b", "é漢字 😀 don't", "aaaa" * 3000, "tab\t\tend ", " \x1c y", "one two"]
 
 

@@ -1,8 +1,8 @@
 """Find personal data and credentials by weak supervision.
 
 Email addresses, IP addresses, payment cards and phone numbers have patterns that
-decide on their own. Credentials don't: every long run of letters and digits is a
-candidate, on which simple labelers vote (a pattern of known key forms, a gazetteer
+decide on their own. Credentials don't: every long run of letters and digits, and every
+whole value after a credential name or an assignment, is a candidate, on which simple labelers vote (a pattern of known key forms, a gazetteer
 of credential names in front of it, the sign of an assignment, the mixture of its
 characters). Expectation-maximisation over the votes of all documents estimates how
 reliable each labeler is, and a classifier of the candidates' looks is trained on
@@ -32,11 +32,16 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 _CANDIDATE = re.compile(r"[A-Za-z0-9]{12,}+")
 _KEY_FORM = re.compile(r"A[KS]IA[0-9A-Z]{16}|gh[pousr][0-9A-Za-z]{36}|[0-9a-f]{16,}|[0-9A-F]{16,}")
-_NAMED = re.compile(r"(?i)(?:pass(?:word|wd|phrase)?|pwd|secret|token|key|auth|bearer|credentials?)['\"]?\s{0,3}[:=]?\s{0,3}['\"]?$")
+_NAMES = "(?:pass(?:word|wd|phrase)?|pwd|secret|token|key|auth|bearer|credentials?)"
+_NAMED = re.compile(rf"(?i){_NAMES}['\"]?\s{{0,3}}(?:[:=]|is\s)?\s{{0,3}}['\"]?$")
+#: Values end at white space and quotes; addresses of pages are searched inside instead.
+_VALUE = re.compile(
+    rf"(?:[:=]\s{{0,3}}|(?i:{_NAMES})['\"]?\s{{1,3}}(?:is\s{{1,3}})?)['\"]?(?![A-Za-z]+://)([^\s'\":=/][^\s'\"]{{4,}}+)"
+)
 _ASSIGNED = re.compile(r"[:=]\s{0,3}['\"]?$")
 _SWITCH = re.compile(r"[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])")
 LABELERS = 4
-_LOOKS = (4, 4, 4, 4, 2)
+_LOOKS = (4, 4, 4, 4, 2, 2)
 _SPAN = "struct<kind:string,start:int,end:int>"
 
 
@@ -73,20 +78,21 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 def candidates(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, int]]:
     """Possible credentials outside the known spans: start, end, votes (a bit for each labeler) and looks."""
-    if not _DIGIT.search(text):
-        return
-    for m in _CANDIDATE.finditer(text):
-        start, end = m.span()
+    spans = {m.span() for m in _CANDIDATE.finditer(text)} if _DIGIT.search(text) else set()
+    for m in _VALUE.finditer(text):
+        value = m[1].rstrip(".,;)")
+        if len(value) > 4 and not value.isalpha():
+            spans.add((m.start(1), m.start(1) + len(value)))
+    for start, end in sorted(spans):
         if any(s < end and start < e for _, s, e in known):
             continue
-        value, before = m[0][:256], text[max(0, start - 24) : start]
+        value, before = text[start:end][:256], text[max(0, start - 24) : start]
         digits, capitals = len(_DIGIT.findall(value)) / len(value), sum(map(str.isupper, value)) / len(value)
         switches, assigned = len(_SWITCH.findall(value)), bool(_ASSIGNED.search(before))
-        votes = (
-            bool(_KEY_FORM.fullmatch(value)), bool(_NAMED.search(before)) and digits > 0, assigned, switches > 0,
-        )
+        named = bool(_NAMED.search(before)) and (digits > 0 or assigned and not value.isalpha())
+        votes = bool(_KEY_FORM.fullmatch(value)), named, assigned, switches > 0
         looks = (
-            min(3, int(digits * 5 + 0.99)), min(3, int(capitals * 4 + 0.5)), min(3, switches), min(3, len(value) // 12), int(assigned),
+            min(3, int(digits * 5 + 0.99)), min(3, int(capitals * 4 + 0.5)), min(3, switches), min(3, len(value) // 12), int(assigned), int(named),
         )
         number = 0
         for value, size in zip(looks, _LOOKS):
@@ -162,7 +168,12 @@ def all_spans(text: str | None, accepted: np.ndarray) -> list[tuple[int, int, in
     if not text:
         return []
     known = pattern_spans(text)
-    return known + [(KINDS.index("secret"), a, b) for a, b, _, looks in candidates(text, known) if accepted[looks]]
+    done = 0
+    for start, end in sorted(((a, b) for a, b, _, looks in candidates(text, known) if accepted[looks]), key=lambda s: (s[0], -s[1])):
+        if end > done:  # else inside a longer one
+            known.append((KINDS.index("secret"), start, end))
+            done = end
+    return known
 
 
 def redact(text: str | None, spans: list[tuple[int, int, int]]) -> str | None:

@@ -162,6 +162,18 @@ def test_personal_data_and_credentials(spark):
     assert redacted[0] is None and redacted[2] == "é mail <email> now" and redacted[7] == "so password=<secret> it goes"
 
 
+def test_passwords_and_keys_with_punctuation(spark):
+    # credentials made up for the test
+    tokens = [f'so token = "{7**i:040x}" it goes' for i in range(20, 40)] * 5
+    prose = ["Note: well-known facts, as in: e.g. 12,000 words", "the key element: nothing", "at: 10:45 and ratio=3.14159"] * 20
+    hidden = ["Tr0ub4dor&3", "wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY"]
+    texts = [f"my password: {hidden[0]}, yes", f"aws_secret_access_key = {hidden[1]}"]
+    docs = documents(spark, list(enumerate(texts + prose + tokens)))
+    redacted = {r.doc_id: r.text for r in redact_texts(docs, fit_secrets(docs)).collect()}
+    assert [redacted[i] for i in range(2)] == ["my password: <secret>, yes", "aws_secret_access_key = <secret>"]
+    assert [redacted[2 + i] for i in range(len(prose))] == prose
+
+
 def test_events_fold_to_final_messages(spark):
     # chat turns made up for the test
     events = [

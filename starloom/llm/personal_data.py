@@ -35,9 +35,10 @@ _KEY_FORM = re.compile(r"A[KS]IA[0-9A-Z]{16}|gh[pousr][0-9A-Za-z]{36}|[0-9a-f]{1
 _NAMES = "(?:pass(?:word|wd|phrase)?|pwd|secret|token|key|auth|bearer|credentials?)"
 _NAMED = re.compile(rf"(?i){_NAMES}['\"]?\s{{0,3}}(?:[:=]|is\s)?\s{{0,3}}['\"]?$")
 #: Values end at white space and quotes; addresses of pages are searched inside instead.
-_VALUE = re.compile(
-    rf"(?:[:=]\s{{0,3}}|(?i:{_NAMES})['\"]?\s{{1,3}}(?:is\s{{1,3}})?)['\"]?(?![A-Za-z]+://)([^\s'\":=/][^\s'\"]{{4,}}+)"
-)
+_WHOLE = r"['\"]?(?![A-Za-z]+://)([^\s'\":=/][^\s'\"]{4,}+)"
+_ASSIGNED_VALUE = re.compile(rf"[:=]\s{{0,3}}{_WHOLE}")
+_NAMED_VALUE = re.compile(rf"(?i){_NAMES}['\"]?\s{{1,3}}(?:is\s{{1,3}})?{_WHOLE}")
+_NAME_PARTS = ("pass", "pwd", "secret", "token", "key", "auth", "bearer", "credential")
 _ASSIGNED = re.compile(r"[:=]\s{0,3}['\"]?$")
 _SWITCH = re.compile(r"[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])")
 LABELERS = 4
@@ -79,7 +80,9 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 def candidates(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, int]]:
     """Possible credentials outside the known spans: start, end, votes (a bit for each labeler) and looks."""
     spans = {m.span() for m in _CANDIDATE.finditer(text)} if _DIGIT.search(text) else set()
-    for m in _VALUE.finditer(text):
+    lower = text.lower()
+    named_values = _NAMED_VALUE.finditer(text) if any(part in lower for part in _NAME_PARTS) else ()
+    for m in (*_ASSIGNED_VALUE.finditer(text), *named_values):
         value = m[1].rstrip(".,;)")
         if len(value) > 4 and not value.isalpha():
             spans.add((m.start(1), m.start(1) + len(value)))

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from starloom.llm.byte_pairs import decode_texts, encode_texts
 from starloom.llm.contamination import contaminated_documents
+from starloom.llm.divergence import audit_sources
+from starloom.llm.fingerprints import linked_fingerprints
+from starloom.llm.manifest import folded, prove_rows, row_digest
 from starloom.llm.near_duplicates import similar_documents
 from starloom.llm.page_text import extract_pages
 from starloom.llm.personal_data import fit_secrets, find_personal_data
@@ -111,3 +114,40 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     return extract_pages(table(spark, root, "pages")).select(
         "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars")
     )
+
+
+def manifest_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """Prove every document against the root of the whole table.
+
+    To show that the proofs tell changed rows from others, the texts of a third of the
+    documents, chosen by doc_id, are folded as if their capitals had been lost.
+    """
+    changed = F.when(
+        F.crc32(F.col("doc_id").cast("string")) % 3 == 0,
+        F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"),
+    ).otherwise(F.col("text"))
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    rows = table(spark, root, "documents").select(
+        "doc_id", "lang", row_digest(*fields, F.col("text")).alias("leaf"), row_digest(*fields, changed).alias("received")
+    )
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    return (
+        prove_rows(rows)
+        .select(
+            "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+            folded(F.col("received"), F.col("proof")).alias("folded_root"),
+        )
+        .withColumn("verified", F.col("folded_root") == F.col("root"))
+    )
+
+
+def fingerprint_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, its SimHash fingerprint and the smallest doc_id that links between similar fingerprints lead to."""
+    return linked_fingerprints(table(spark, root, "documents")).select(
+        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
+    )
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the vocabulary of each source is from other sources of its language, and the terms that set it apart."""
+    return audit_sources(table(spark, root, "documents"))

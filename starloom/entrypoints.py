@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.jobs import other_jobs
+from starloom.jobs import monthly_benefits, other_jobs, stored_star
 from starloom.operators.quality import raise_on_failure
-from starloom.plans import catalog, checks, churn, listening, lookups, profiling, sketches, star, staging, welfare
+from starloom.plans import (
+    catalog, checks, churn, listeners, listening, lookups, profiling, sketches, songs, star, staging, welfare,
+)
 from starloom.session import scratch_path
 from starloom.sinks.tables import read_table, write_csv_quoted, write_table
 from starloom.sources import InputTables
@@ -235,6 +237,27 @@ def churn_risk_model(spark: SparkSession, root: str) -> DataFrame:
     return churn.churn_risk_model(_t(spark, root).listen_log)
 
 
+def listener_favourite_hour(spark: SparkSession, root: str) -> DataFrame:
+    return listeners.listener_favourite_hour(_t(spark, root).listen_log)
+
+
+def listener_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    return listeners.listener_lifetime_value(_t(spark, root).listen_log)
+
+
+def songs_played_together(spark: SparkSession, root: str) -> DataFrame:
+    return songs.songs_played_together(_t(spark, root).listen_log)
+
+
+def job_song_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return songs.recommend_songs(_t(spark, root).listen_log).rows
+
+
+def missing_catalog_songs(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return songs.missing_catalog_songs(t.listen_log, t.song_files)
+
+
 # ---- lookup tables
 def listening_extract(spark: SparkSession, root: str) -> DataFrame:
     """Write the extract as quoted CSV to a fresh folder and return it as read back."""
@@ -357,6 +380,10 @@ def spending_rollup(spark: SparkSession, root: str) -> DataFrame:
     return welfare.spending_rollup(_t(spark, root).city_payments)
 
 
+def unusual_spending_months(spark: SparkSession, root: str) -> DataFrame:
+    return welfare.unusual_spending_months(_t(spark, root).city_payments)
+
+
 # ---- jobs over the stored tables (outputs go to a fresh folder under the checkpoint folder)
 def job_benefit_mart(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
@@ -375,3 +402,21 @@ def reload_period(spark: SparkSession, root: str) -> DataFrame:
     table = f"{scratch_path(spark, 'reload')}/songplays"
     write_table(star.fact_plays(t.listen_log, t.song_files), table, partition_by=("year", "month"), cluster=True)
     return other_jobs.reload_period(spark, t.listen_log, t.song_files, table)
+
+
+def job_erase_listeners(spark: SparkSession, root: str) -> DataFrame:
+    """Store the star, then remove all listeners who cancelled from it."""
+    t = _t(spark, root)
+    stored = scratch_path(spark, "star")
+    stored_star.store_star(spark, t.listen_log, t.song_files, stored)
+    return stored_star.erase_listeners(spark, stored, t.listen_log)
+
+
+def job_monthly_benefits(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return monthly_benefits.job_monthly_benefits(spark, t.city_payments, t.benefit_breakdown, scratch_path(spark, "benefits"))
+
+
+def upsert_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The latest month of every city, merged month by month."""
+    return monthly_benefits.latest_payments(spark, _t(spark, root).city_payments, scratch_path(spark, "latest"))

@@ -290,6 +290,19 @@ def gap_sessions_from_plays(user_ts: DataFrame, gap_ms: int = GAP_MS) -> DataFra
     )
 
 
+def join_gap_sessions(sessions: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
+    """Make one session of those of a user that overlap or lie at most ``gap_ms`` apart; their plays are added up."""
+    by_user = Window.partitionBy("user_id").orderBy("session_start", "session_end")
+    before = F.max("session_end").over(by_user.rowsBetween(Window.unboundedPreceding, -1))
+    opens = before.isNull() | (F.unix_millis("session_start") - F.unix_millis(before) > gap_ms)
+    return (
+        sessions.withColumn("_session", F.sum(opens.cast("int")).over(by_user))
+        .groupBy("user_id", "_session")
+        .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), F.sum("plays").alias("plays"))
+        .drop("_session")
+    )
+
+
 def gap_sessions(raw_log: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
     """Gap-based listening sessions over the whole log (plays with a user)."""
     return gap_sessions_from_plays(user_plays(raw_log).select("user_id", "ts"), gap_ms)

@@ -8,7 +8,7 @@ whenever a yearly family figure is reported.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.sequence import sequential_key
@@ -174,3 +174,24 @@ def benefit_per_family_state(raw_payments: DataFrame, raw_breakdown: DataFrame)
         "benefits_per_family_month",
         F.when(F.col("family_months") != 0, F.col("benefits") / F.col("family_months")),
     )
+
+
+def unusual_spending_months(raw_payments: DataFrame, limit: float = 0.15) -> DataFrame:
+    """City-months whose spending per family departs by more than ``limit`` from the city's twelve months before.
+
+    The twelve are calendar months; missing ones are left out, not replaced by earlier ones. Money
+    spent on no family is always listed. Months that can't be compared otherwise are not.
+    """
+    pay = stage_payments(raw_payments).rows
+    month = F.floor(F.col("year_month") / 100) * 12 + F.col("year_month") % 100
+    before = Window.partitionBy("city_code").orderBy("_month").rangeBetween(-12, -1)
+    compared = pay.withColumn("_month", month).select(
+        *MONTH_KEY, "family_count", "city_expenses",
+        F.try_divide("city_expenses", "family_count").alias("spend"),
+        F.try_divide(F.sum("city_expenses").over(before), F.sum("family_count").over(before)).alias("usual_spend"),
+    )
+    departs = F.try_divide("spend", "usual_spend") - 1
+    unhelped = (F.col("family_count") == 0) & (F.col("city_expenses") != 0)
+    return compared.withColumn("deviation", departs).where((F.abs("deviation") > limit) | unhelped).select(
+        *MONTH_KEY, "spend", "usual_spend", "deviation"
+    )

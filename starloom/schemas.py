@@ -81,15 +81,16 @@ TIME = _struct(
     ("month", I), ("year", I), ("weekday", I),
 )
 
-# What streams keep: first arrivals of actions, and the users table by batch.
+# What streams keep: first arrivals of actions, hourly figures, users with the plays they stem from, and sessions.
 STORED_ACTIONS = _struct(
     ("session_id", I), ("item_in_session", I), ("ts", L), ("user_id", I), ("page", S), ("level", S),
     ("song", S), ("artist", S), ("length", D), ("source_file", S),
 )
 HOURLY_PLAYS = _struct(("window_start", T.TimestampType()), ("plays", L), ("listeners", L))
 _SEEN = _struct(("ts", L), ("session_id", I), ("item_in_session", I))
-USER_VERSIONS = T.StructType(
-    [*USERS.fields, *_struct(("first_seen", _SEEN), ("last_seen", _SEEN), ("version", L), ("slot", I)).fields]
+USER_ORDERS = T.StructType([*USERS.fields, *_struct(("first_seen", _SEEN), ("last_seen", _SEEN)).fields])
+GAP_SESSIONS = _struct(
+    ("user_id", I), ("session_start", T.TimestampType()), ("session_end", T.TimestampType()), ("plays", L),
 )
 
 # Result rows of every data-quality check.

@@ -7,16 +7,19 @@ by the same part of the template; classes that most pages share are valid, and t
 tokens nest by their places. What the template leaves open are slots, and the slot
 with the article is the one whose pages' text is read: an ``article`` or ``main``
 element if the template has one with most of the text, else the innermost container with
-practically all of it, main headings included. Elements whose name, id or class marks them
+practically all of it, main headings included. Texts are tokens too: blocks outside such
+elements that nearly all pages of a host repeat belong to the template, whatever their
+elements are called, and are left out. Elements whose name, id or class marks them
 as menus, adverts, notices, forms, comments and the like are not read.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from html import unescape
+from itertools import groupby
 
 import pyarrow as pa
 import xxhash
@@ -26,8 +29,8 @@ from pyspark.sql import functions as F
 from starloom.llm.words import pieces
 
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>?",
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg(?![^>]*/>))(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>\"'<]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>?",
     re.S | re.I,
 )
 _NAMES = re.compile(r"\b(id|class|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
@@ -44,19 +47,25 @@ _OFTEN_BESIDE = re.compile(
 )
 #: What such names are combined with; with other words (has-sidebar, category-social) they say something else.
 _LAYOUT = re.compile(
-    r"\d*|area|articles?|bar|block|body|bottom|box|buttons?|container|form|global|group|icons?|inner|items?|left|links?|list|main|mobile"
-    r"|outer|overlay|page|posts?|primary|right|secondary|section|site|slot|stories|text|title|top|unit|wrap|wrapper"
+    r"\d*|area|articles?|bar|block|body|bottom|box|buttons?|container|content|form|global|google|group|icons?|inner|items?|left|links?|list|main"
+    r"|mobile|outer|overlay|page|posts?|primary|readers?|right|secondary|section|signup|site|slot|stories|text|thread|title|top|unit|users?|wrap|wrapper"
 )
+_TEXT = "#"
+#: The end of a page that breaks off inside a tag.
+_BROKEN_TAG = re.compile(r"<[a-zA-Z/!?][^>]*\Z")
 _MOST, _PRACTICALLY_ALL = 0.5, 0.95
+#: A text belongs to the template of a host if this share of its pages, and at least so many, repeat it.
+_REPEATED, _LEAST_PAGES = 0.8, 5
 #: A host's pages meet its template in so many tasks, so that a host with a third of all pages doesn't fill one.
 HOST_SHARES = 64
+_CAPITAL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 
 @lru_cache(maxsize=1 << 14)
 def _beside(names: str) -> int:
     """Whether ids and classes mark matter beside the article: 2 for yes, 1 for yes unless most of the page is inside, else 0."""
     found = 0
-    for name in names.lower().replace("side-bar", "sidebar").split():
+    for name in _CAPITAL.sub("-", names).lower().replace("side-bar", "sidebar").split():
         kinds = [2 if _BESIDE.fullmatch(p) else 1 if _OFTEN_BESIDE.fullmatch(p) else 0 if _LAYOUT.fullmatch(p) else -1 for p in re.split("[-_]", name)]
         if min(kinds) >= 0:
             found = max(found, *kinds, 0)
@@ -97,8 +106,8 @@ def _parsed(html: str) -> Iterator[tuple[tuple[str, ...], bool, tuple[int, ...],
                 frames = (*frames, m.start()) if beside == 1 and name in _CONTAINERS else frames
             path.append(f"{name}.{marks}" if marks else name)
             unread.append((skip, frames))
-    if done < len(html) and not html[done:].startswith("<"):
-        yield tuple(path), *unread[-1], unescape(html[done:])
+    if rest := _BROKEN_TAG.sub("", html[done:]):
+        yield tuple(path), *unread[-1], unescape(rest)
 
 
 def text_runs(html: str) -> list[tuple[tuple[str, ...], bool, str]]:
@@ -118,6 +127,23 @@ def text_runs(html: str) -> list[tuple[tuple[str, ...], bool, str]]:
     return [(path, skip or not beside.isdisjoint(frames), text) for path, skip, frames, text in runs]
 
 
+def _blocks(runs: Iterable[tuple[tuple[str, ...], bool, str]]) -> Iterator[tuple[int | None, tuple[str, ...], str]]:
+    """The texts to read, block by block, each with the place of its first element and the hash that marks it as a token.
+
+    Texts inside article or main elements are no tokens, since an article may be published on many pages.
+    """
+    for _, block in groupby(runs, key=lambda run: (run[2] == " ", run[1])):
+        block = list(block)
+        path, skip, _ = block[0]
+        if skip:
+            continue
+        texts = "".join(text for _, _, text in block)
+        plain = "" if any(p.partition(".")[0] in _NAMED for p in path) else " ".join(texts.split())
+        mark = xxhash.xxh64_intdigest(plain) >> 1 if plain else None
+        for path, _, text in block:
+            yield mark, path, text
+
+
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Combine the tokens of a task's pages: pages with the token, hash of its occurrences, characters to read below it, and those in main headings."""
     for piece in pieces(batches, "html"):
@@ -125,7 +151,11 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for page, host, html in zip(*(piece.column(c).to_pylist() for c in ("page_id", "host", "html"))):
             times: dict[str, list[int]] = {"": [1, 0, 0]}
             before: tuple[str, ...] = ()
-            for path, skip, text in text_runs(html or ""):
+            runs = text_runs(html or "")
+            for mark, _, text in _blocks(runs):
+                if mark is not None:
+                    times.setdefault(f"{_TEXT}{mark}", [1, 0, 0])[1] += len(text.strip())
+            for path, skip, text in runs:
                 size = 0 if skip else len(text.strip())
                 heading = size if any(p.partition(".")[0] == "h1" for p in path) else 0
                 for depth in range(1, len(path) + 1):
@@ -150,9 +180,12 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """The slot that holds the articles of each host, as the place of its element: host and slot.
+    """The template of each host: host, slot and repeated.
 
-    ``pages`` has page_id, host and html. Hosts whose template has no such slot are missing.
+    ``pages`` has page_id, host and html. slot is the place of the element that holds the articles, null if
+    the template has none. repeated lists the hashes of texts that belong to the template, null if there are none; as
+    most pages have each of them, they are no more than a page holds. Where such texts make most of what the
+    host's pages say, these are copies of each other and nothing belongs to the template alone.
     """
     tokens = pages.select("page_id", "host", "html").mapInArrow(
         _tokens, "host string, token string, pages bigint, vector bigint, size bigint, headings bigint"
@@ -163,6 +196,12 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
         "host", F.col("pages").alias("all_pages"), F.col("size").alias("all_size"), F.col("headings").alias("all_headings")
     )
     common = tokens.where("token <> ''").join(hosts, "host").where(F.col("pages") >= _MOST * F.col("all_pages"))
+    is_text = F.col("token").startswith(_TEXT)
+    texts = common.where(is_text & (F.col("pages") >= F.greatest(F.lit(_LEAST_PAGES), _REPEATED * F.col("all_pages"))))
+    repeated = texts.groupBy("host").agg(
+        F.collect_list(F.substring("token", 2, 20).cast("bigint")).alias("repeated"), (F.sum("size") < _MOST * F.max("all_size")).alias("few")
+    ).where("few").drop("few")
+    common = common.where(~is_text)
     depth = F.size(F.split("token", "/"))
     named = F.element_at(F.split("token", "/"), -1).rlike(r"^(article|main)(\.|$)")
     whole = (F.col("size") >= _PRACTICALLY_ALL * F.col("all_size")) & (F.col("headings") >= _PRACTICALLY_ALL * F.col("all_headings"))
@@ -170,12 +209,17 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     # the innermost element with practically all text, else the outermost named one
     rank = F.struct(named.alias("named"), whole.alias("whole"), F.when(whole, depth).otherwise(-depth).alias("depth"), "size", F.col("token").alias("slot"))
     classes = fit.groupBy("host", "vector").agg(F.max(rank).alias("best"))
-    return classes.groupBy("host").agg(F.max("best").alias("best")).select("host", F.col("best.slot").alias("slot"))
+    slots = classes.groupBy("host").agg(F.max("best").alias("best")).select("host", F.col("best.slot").alias("slot"))
+    return slots.join(repeated, "host", "full")
+
 
+def main_text(html: str | None, slot: str | None, repeated: Iterable[int] = ()) -> str:
+    """The text to read in a slot, or else in article or main elements, if most of the page's is there; else that of the whole page.
 
-def main_text(html: str | None, slot: str | None) -> str:
-    """The text to read in a slot, or else in article or main elements, if most of the page's is there; else that of the whole page."""
-    runs = [(path, text) for path, skip, text in text_runs(html or "") if not skip]
+    Texts whose hashes are ``repeated`` are left out.
+    """
+    template = set(repeated)
+    runs = [(path, text) for mark, path, text in _blocks(text_runs(html or "")) if mark not in template]
     place = tuple((slot or "").split("/"))
     every = " ".join("".join(text for _, text in runs).split())
     for inside in (
@@ -190,7 +234,7 @@ def main_text(html: str | None, slot: str | None) -> str:
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches, "html"):
-        texts = [main_text(h, s) for h, s in zip(piece.column("html").to_pylist(), piece.column("slot").to_pylist())]
+        texts = [main_text(h, s, r or ()) for h, s, r in zip(*(piece.column(c).to_pylist() for c in ("html", "slot", "repeated")))]
         yield pa.RecordBatch.from_arrays(
             [piece.column("page_id"), piece.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"]
         )
@@ -208,6 +252,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     read = pages.select("page_id", "url", host.alias("host"), "html", share.alias("share"))
     every_share = F.explode(F.sequence(F.lit(0), F.lit(HOST_SHARES - 1))).alias("share")
     return (
-        read.join(deduce_templates(read).select("host", "slot", every_share), ["host", "share"], "left").select("page_id", "url", "html", "slot")
+        read.join(deduce_templates(read).select("host", "slot", "repeated", every_share), ["host", "share"], "left")
+        .select("page_id", "url", "html", "slot", "repeated")
         .mapInArrow(_extract, "page_id bigint, url string, text string")
     )

@@ -222,6 +222,23 @@ def test_main_text_is_whole(spark):
         assert "Menu" not in r.text and "Nice" not in r.text
 
 
+def test_template_texts_go_whatever_their_elements_are_called(spark):
+    story = [words(70, 40 + i) for i in range(8)]
+    menu, rights = "<div class=x1><a>Start</a> <a>World</a> <a>Sport</a></div>", "<div class=x2>All rights are ours</div>"
+    plain = "<body>{1}<svg/><div class=x3><h1>Head {0}</h1><svg-icon name=a></svg-icon><p>{2}</p></div>{3}</body>"
+    beside = "".join(f"<div class={c}>Not the story</div>" for c in (
+        "user-comments", "reader-comments", "commentList", "comment-thread", "newsletter-signup", "related-content", "google-ad",
+    ))
+    rows = [(i, f"http://a.example/{i}", plain.format(i, menu, story[i], rights)) for i in range(8)]
+    rows += [(10 + i, f"http://b.example/{i}", f"<div class=y><p>{story[i]}</p></div>{beside}") for i in range(3)]
+    rows += [(20 + i, f"http://c.example/{i}", f"<div class=z>{story[0]}</div>") for i in range(6)]
+    rows += [(30, "http://d.example/", "<p>We have < 5 apples"), (31, "http://e.example/", "< 5 apples left"), (32, "http://f.example/", "ends in <a hr")]
+    got = {r.page_id: r.text for r in extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    want = {i: f"Head {i} {story[i]}" for i in range(8)} | {10 + i: story[i] for i in range(3)} | {20 + i: story[0] for i in range(6)}
+    assert got == want | {30: "We have < 5 apples", 31: "< 5 apples left", 32: "ends in"}
+    assert extract_pages(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
+
+
 def test_rules_match_plain_counts(spark, odd_rows):
     rows = odd_rows + [(30, "x\nx\n \n\ny # x"), (31, "a b c a b c a " + words(60, 12))]
     got = Counter(tuple(r[c] for c in ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")) for r in judge_quality(documents(spark, rows)).collect())

@@ -13,8 +13,10 @@ counts reach the driver, however large the corpus.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -86,10 +88,13 @@ def candidates(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[i
         value = m[1].rstrip(".,;)")
         if len(value) > 4 and not value.isalpha():
             spans.add((m.start(1), m.start(1) + len(value)))
+    begins = sorted(s for _, s, _ in known)
+    reach = list(accumulate((e for _, _, e in sorted(known, key=lambda k: k[1])), max))
     for start, end in sorted(spans):
-        if any(s < end and start < e for _, s, e in known):
+        before_end = bisect_left(begins, end)
+        if before_end and reach[before_end - 1] > start:
             continue
-        value, before = text[start:end][:256], text[max(0, start - 24) : start]
+        value, before = text[start:end], text[max(0, start - 24) : start]
         digits, capitals = len(_DIGIT.findall(value)) / len(value), sum(map(str.isupper, value)) / len(value)
         switches, assigned = len(_SWITCH.findall(value)), bool(_ASSIGNED.search(before))
         named = bool(_NAMED.search(before)) and (digits > 0 or assigned and not value.isalpha())

@@ -14,7 +14,7 @@ from starloom.llm.chat import conversation_digests, escape, fold_events, render_
 from starloom.llm.contamination import contaminated_documents
 from starloom.llm.near_duplicates import similar_documents
 from starloom.llm.page_text import extract_pages
-from starloom.llm.personal_data import find_personal_data, fit_secrets, redact_texts
+from starloom.llm.personal_data import candidates, find_personal_data, fit_secrets, redact_texts
 from starloom.llm.quality_rules import COMMON_WORDS, judge_quality
 from starloom.llm.quality_votes import fit_quality, keep_good_texts, score_quality
 from starloom.llm.queries import tokenizer_definition
@@ -174,6 +174,18 @@ def test_passwords_and_keys_with_punctuation(spark):
     assert [redacted[2 + i] for i in range(len(prose))] == prose
 
 
+def test_candidates_are_judged_whole_and_outside_known_spans():
+    # made up for the test: a value whose digits all come late, and many known spans
+    late = "x" * 300 + "9a8B7c6D" * 5
+    (found,) = candidates(f"token = {late} end", [])
+    assert found[:2] == (8, 8 + len(late)) and found[2] & 0b1010 == 0b1010
+    text = " ".join(f"id=abc{i:09d}xyz" for i in range(300))
+    every = [c[:2] for c in candidates(text, [])]
+    known = [(k % 4, s + k % 3, e + k) for k, (s, e) in enumerate(every[::7])]
+    want = [(s, e) for s, e in every if not any(a < e and s < b for _, a, b in known)]
+    assert [c[:2] for c in candidates(text, known[::-1])] == want
+
+
 def test_events_fold_to_final_messages(spark):
     # chat turns made up for the test
     events = [

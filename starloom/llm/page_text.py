@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.words import pieces
+from starloom.session import materialize
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg(?![^>]*/>))(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -187,11 +188,11 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     most pages have each of them, they are no more than a page holds. Where such texts make most of what the
     host's pages say, these are copies of each other and nothing belongs to the template alone.
     """
-    tokens = pages.select("page_id", "host", "html").mapInArrow(
+    tokens = materialize(pages.select("page_id", "host", "html").mapInArrow(
         _tokens, "host string, token string, pages bigint, vector bigint, size bigint, headings bigint"
     ).groupBy("host", "token").agg(
         F.sum("pages").alias("pages"), F.bit_xor("vector").alias("vector"), F.sum("size").alias("size"), F.sum("headings").alias("headings")
-    )
+    ))
     hosts = tokens.where("token = ''").select(
         "host", F.col("pages").alias("all_pages"), F.col("size").alias("all_size"), F.col("headings").alias("all_headings")
     )

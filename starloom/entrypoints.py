@@ -9,9 +9,13 @@ beside them, and returned as read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.jobs import monthly_benefits, other_jobs, stored_star
+from starloom.operators import quality
+from starloom.operators.layout import write_lookup_table
 from starloom.operators.quality import raise_on_failure
 from starloom.plans import (
     catalog, checks, churn, listeners, listening, lookups, profiling, sketches, songs, star, staging, welfare,
@@ -22,6 +26,9 @@ from starloom.sources import InputTables
 from starloom.sources.files import read_quoted_csv
 
 
+log = logging.getLogger(__name__)
+
+
 def _t(spark: SparkSession, root: str) -> InputTables:
     return InputTables(spark, root)
 
@@ -34,11 +41,30 @@ def _written(df: DataFrame, name: str, partition_by: tuple[str, ...] = (), clust
 
 
 def _staged(feed: staging.Staged, name: str) -> DataFrame:
-    """Write a feed's rejected rows with their reasons, then its staged rows; return the latter."""
+    """Write a feed's rejected rows with their reasons, then its staged rows; report the counts and return the latter."""
+    read, kept, rejected = feed.counts().first()
+    log.info("%s: %d rows read, %d kept, %d rejected", name, read, kept, rejected)
     _written(feed.rejects, f"{name}-rejects")
     return _written(feed.rows, name)
 
 
+def _by_key(df: DataFrame, name: str, keys: list[str]) -> DataFrame:
+    """Write a lookup table laid out by its key to a fresh folder and return it as read back."""
+    path = scratch_path(df.sparkSession, name)
+    write_lookup_table(df, path, keys)
+    return read_table(df.sparkSession, path, df.schema)
+
+
+def _checked(df: DataFrame, name: str, two_letters: tuple[str, ...] = ()) -> DataFrame:
+    """Write a welfare dimension; raise if it lacks values, repeats a city-month or has states not of two letters."""
+    table = _written(df, name)
+    raise_on_failure(quality.union_all([
+        quality.check_not_null(table, name, table.columns), quality.check_unique_key(table, name, welfare.MONTH_KEY),
+        *([quality.check_exact_length(table, name, list(two_letters), 2)] if two_letters else []),
+    ]))
+    return table
+
+
 # ---- staging
 def stage_log_events(spark: SparkSession, root: str) -> DataFrame:
     return _staged(staging.stage_log_events(_t(spark, root).listen_log), "staged-events")
@@ -263,19 +289,21 @@ def listening_extract(spark: SparkSession, root: str) -> DataFrame:
     """Write the extract as quoted CSV to a fresh folder and return it as read back."""
     path = scratch_path(spark, "extract")
     write_csv_quoted(lookups.listening_extract(_t(spark, root).listen_csv), path)
-    return read_quoted_csv(spark, path, lookups.EXTRACT_COLUMNS)
+    extract = read_quoted_csv(spark, path, lookups.EXTRACT_COLUMNS)
+    log.info("listening extract: %d lines without the header", extract.count())
+    return extract
 
 
 def plays_by_session(spark: SparkSession, root: str) -> DataFrame:
-    return lookups.plays_by_session(_t(spark, root).listen_csv)
+    return _by_key(lookups.plays_by_session(_t(spark, root).listen_csv), "plays-by-session", ["session_id", "item_in_session"])
 
 
 def plays_by_user(spark: SparkSession, root: str) -> DataFrame:
-    return lookups.plays_by_user(_t(spark, root).listen_csv)
+    return _by_key(lookups.plays_by_user(_t(spark, root).listen_csv), "plays-by-user", ["user_id", "session_id", "item_in_session"])
 
 
 def listeners_by_song(spark: SparkSession, root: str) -> DataFrame:
-    return lookups.listeners_by_song(_t(spark, root).listen_csv)
+    return _by_key(lookups.listeners_by_song(_t(spark, root).listen_csv), "listeners-by-song", ["song", "user_id"])
 
 
 def song_at_session_item(spark: SparkSession, root: str) -> DataFrame:
@@ -342,11 +370,11 @@ def fact_benefit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_value_description(spark: SparkSession, root: str) -> DataFrame:
-    return welfare.dim_value_description(_t(spark, root).city_payments)
+    return _checked(welfare.dim_value_description(_t(spark, root).city_payments), "value-description")
 
 
 def dim_benefit_amount(spark: SparkSession, root: str) -> DataFrame:
-    return welfare.dim_benefit_amount(_t(spark, root).benefit_breakdown)
+    return _checked(welfare.dim_benefit_amount(_t(spark, root).benefit_breakdown), "benefit-amount", ("state_iso",))
 
 
 def spending_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -420,3 +448,9 @@ def job_monthly_benefits(spark: SparkSession, root: str) -> DataFrame:
 def upsert_rows(spark: SparkSession, root: str) -> DataFrame:
     """The latest month of every city, merged month by month."""
     return monthly_benefits.latest_payments(spark, _t(spark, root).city_payments, scratch_path(spark, "latest"))
+
+
+def insert_if_absent(spark: SparkSession, root: str) -> DataFrame:
+    """The stored song list, completed with played songs that the catalog lacks."""
+    t = _t(spark, root)
+    return stored_star.complete_song_list(spark, scratch_path(spark, "song-list"), t.listen_log, t.song_files)

@@ -75,6 +75,7 @@ SONGPLAYS = _struct(
 )
 USERS = _struct(("user_id", I), ("first_name", S), ("last_name", S), ("gender", S), ("level", S))
 SONGS = _struct(("song_id", S), ("title", S), ("artist_id", S), ("year", I), ("duration", D))
+SONG_LIST = _struct(("title", S), ("artist_name", S), ("song_id", S), ("in_catalog", T.BooleanType()))
 ARTISTS = _struct(("artist_id", S), ("name", S), ("location", S), ("latitude", D), ("longitude", D))
 TIME = _struct(
     ("start_time", T.TimestampType()), ("hour", I), ("day", I), ("week", I),

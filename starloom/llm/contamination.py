@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -158,43 +159,44 @@ class ItemIndex:
         return out[0], out[1]
 
 
-def _search_documents(index: ItemIndex, threshold: float, overlap: float):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
-            words, first = _words(piece.column("text"))
-            terms = index.lookup(words)
-            bounds = np.concatenate([[0.0], np.cumsum(np.where(terms >= 0, index.bounds[terms], 0.0))]) if len(index.terms) else np.zeros(len(words) + 1)
-            passages = np.maximum(-(-(np.diff(first) - (PASSAGE_WORDS - STRIDE)) // STRIDE), np.diff(first) > 0)
-            row = np.repeat(np.arange(len(piece)), passages)
-            begin = first[row] + STRIDE * (np.arange(len(row)) - np.repeat(np.cumsum(passages) - passages, passages))
-            end = np.minimum(begin + PASSAGE_WORDS, first[row + 1])
-            best: dict[tuple[int, int], float] = {}
-            likely = np.flatnonzero(bounds[end] - bounds[begin] >= threshold - 1e-9)
-            sizes = end[likely] - begin[likely]
-            inside = terms[ranges(begin[likely], sizes)]
-            pairs = np.repeat(np.arange(len(likely)), sizes) * (len(index.terms) + 1) + inside
-            pairs = np.sort(pairs[inside >= 0])
-            passage, term = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(index.terms) + 1)
-            for i in index.hopeful(passage, term, threshold):
-                mine = term[np.searchsorted(passage, i) : np.searchsorted(passage, i + 1)]
-                for entry, score in index.search(mine.tolist(), threshold).items():
-                    key = int(row[likely[i]]), index.owners[entry]
-                    best[key] = max(score, best.get(key, 0.0))
-            out = []
-            for (r, item), score in sorted(best.items()):
-                asked, told = index.overlap(item, words[first[r] : first[r + 1]])
-                if min(x for x in (asked, told) if x is not None) >= overlap:
-                    out.append((r, index.item_ids[item], score, asked, told))
-            rows, items, scores, asked, told = zip(*out) if out else [()] * 5
-            yield pa.RecordBatch.from_arrays(
-                [
-                    piece.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(items, pa.int64()),
-                    pa.array(scores, pa.float64()), pa.array(asked, pa.float64()), pa.array(told, pa.float64()),
-                ],
-                names=["doc_id", "item_id", "score", "question_overlap", "answer_overlap"],
-            )
-
-    return run
+def _search_texts(index: ItemIndex, texts: pa.Array, threshold: float, overlap: float) -> list[tuple]:
+    """Place of the text, item_id, score, question_overlap and answer_overlap of each item found in a text."""
+    words, first = _words(texts)
+    terms = index.lookup(words)
+    bounds = np.concatenate([[0.0], np.cumsum(np.where(terms >= 0, index.bounds[terms], 0.0))]) if len(index.terms) else np.zeros(len(words) + 1)
+    passages = np.maximum(-(-(np.diff(first) - (PASSAGE_WORDS - STRIDE)) // STRIDE), np.diff(first) > 0)
+    row = np.repeat(np.arange(len(texts)), passages)
+    begin = first[row] + STRIDE * (np.arange(len(row)) - np.repeat(np.cumsum(passages) - passages, passages))
+    end = np.minimum(begin + PASSAGE_WORDS, first[row + 1])
+    best: dict[tuple[int, int], float] = {}
+    likely = np.flatnonzero(bounds[end] - bounds[begin] >= threshold - 1e-9)
+    sizes = end[likely] - begin[likely]
+    inside = terms[ranges(begin[likely], sizes)]
+    pairs = np.repeat(np.arange(len(likely)), sizes) * (len(index.terms) + 1) + inside
+    pairs = np.sort(pairs[inside >= 0])
+    passage, term = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(index.terms) + 1)
+    for i in index.hopeful(passage, term, threshold):
+        mine = term[np.searchsorted(passage, i) : np.searchsorted(passage, i + 1)]
+        for entry, score in index.search(mine.tolist(), threshold).items():
+            key = int(row[likely[i]]), index.owners[entry]
+            best[key] = max(score, best.get(key, 0.0))
+    out = []
+    for (r, item), score in sorted(best.items()):
+        asked, told = index.overlap(item, words[first[r] : first[r + 1]])
+        if min(x for x in (asked, told) if x is not None) >= overlap:
+            out.append((r, index.item_ids[item], score, asked, told))
+    return out
+
+
+def _indexes(items: DataFrame, run: int) -> Iterator[ItemIndex]:
+    """Indexes of all items, INDEX_BYTES of text at a time; at least one, which may be empty."""
+    items = items.select(F.col("item_id").cast("bigint"), "question", "answer")
+    size = F.sum(F.coalesce(F.octet_length("question"), F.lit(0)) + F.coalesce(F.octet_length("answer"), F.lit(0)))
+    parts = -(-int(items.agg(size).first()[0] or 0) // INDEX_BYTES) or 1
+    for part in range(parts):
+        mine = items.where(F.pmod(F.xxhash64("question", "answer"), F.lit(parts)) == part) if parts > 1 else items
+        rows = mine.orderBy("item_id", "question", "answer").collect()
+        yield ItemIndex([r[0] for r in rows], [r[1] for r in rows], [r[2] for r in rows], run)
 
 
 def contaminated_documents(
@@ -214,17 +216,44 @@ def contaminated_documents(
     Repeated rows give repeated pairs; other columns are ignored. Items are indexed
     INDEX_BYTES of text at a time, which bounds what the driver gathers and tasks receive.
     """
-    items = items.select(F.col("item_id").cast("bigint"), "question", "answer")
-    size = F.sum(F.coalesce(F.octet_length("question"), F.lit(0)) + F.coalesce(F.octet_length("answer"), F.lit(0)))
-    parts = -(-int(items.agg(size).first()[0] or 0) // INDEX_BYTES) or 1
-    found = None
-    for part in range(parts):
-        mine = items.where(F.pmod(F.xxhash64("question", "answer"), F.lit(parts)) == part) if parts > 1 else items
-        rows = mine.orderBy("item_id", "question", "answer").collect()
-        index = ItemIndex([r[0] for r in rows], [r[1] for r in rows], [r[2] for r in rows], run)
-        pairs = docs.select("doc_id", "text").mapInArrow(
-            _search_documents(index, threshold, overlap),
-            "doc_id bigint, item_id bigint, score double, question_overlap double, answer_overlap double",
-        )
-        found = pairs if found is None else found.unionByName(pairs)
-    return found
+
+    def search(index: ItemIndex):
+        def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for piece in pieces(batches):
+                hits = _search_texts(index, piece.column("text"), threshold, overlap)
+                rows, ids, scores, asked, told = zip(*hits) if hits else [()] * 5
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        piece.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(ids, pa.int64()),
+                        pa.array(scores, pa.float64()), pa.array(asked, pa.float64()), pa.array(told, pa.float64()),
+                    ],
+                    names=["doc_id", "item_id", "score", "question_overlap", "answer_overlap"],
+                )
+
+        return found
+
+    columns = "doc_id bigint, item_id bigint, score double, question_overlap double, answer_overlap double"
+    return reduce(DataFrame.unionByName, [docs.select("doc_id", "text").mapInArrow(search(i), columns) for i in _indexes(items, run)])
+
+
+def without_test_items(
+    docs: DataFrame, items: DataFrame, threshold: float = 0.5, overlap: float = 0.6, run: int = 3
+) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text contains none of the test items.
+
+    The texts are judged as in :func:`contaminated_documents`, row by row: rows without a
+    doc_id and repeated rows included. Null and empty texts stay.
+    """
+
+    def clean(index: ItemIndex):
+        def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for piece in pieces(batches):
+                stays = np.ones(len(piece), bool)
+                stays[[found[0] for found in _search_texts(index, piece.column("text"), threshold, overlap)]] = False
+                yield piece.filter(pa.array(stays))
+
+        return kept
+
+    for index in _indexes(items, run):
+        docs = docs.mapInArrow(clean(index), docs.schema)
+    return docs

@@ -288,3 +288,20 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, size: int = 5, to
     return read.select("doc_id", "id", "copy_key").join(known, "copy_key", "left").select(
         "doc_id", F.coalesce("class_id", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links")
     )
+
+
+def one_of_each(docs: DataFrame, threshold: float = 0.8, size: int = 5) -> DataFrame:
+    """The rows of ``docs``, with all their columns, but only one of each group linked by similar texts.
+
+    Texts are compared as in :func:`similar_documents`, each row for itself: of equal rows,
+    of rows with one doc_id and of rows without one only one stays, too, if their texts are
+    similar. It is the row with the smallest doc_id of its group. Rows whose text has no
+    words all stay.
+    """
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("document")))
+    texts = rows.select(F.col("number").alias("doc_id"), F.col("document.text").alias("text"))
+    linked = similar_documents(texts, threshold, size).where("n_links > 0").withColumnRenamed("doc_id", "number")
+    linked = materialize(linked.join(rows.select("number", "document.doc_id"), "number"))
+    first = linked.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "number"))["number"].alias("number"))
+    others = linked.join(first, "number", "left_anti").select("number")
+    return rows.join(others, "number", "left_anti").select("document.*")

@@ -2,10 +2,9 @@
 
 Everything here is an expression over columns; no Python runs in tasks. A text is
 described by counts and by two histograms: its characters by class, and its words by
-whether they are common words of a language. The references are the mean histograms
-of each language in the corpus itself, a few rows. A text is kept if its
-Jensen-Shannon distance to its own language's reference, or to that of a widespread
-language (texts can be labelled wrongly), is small.
+whether they are common words of a language. A text is kept if its Jensen-Shannon
+distance to what running prose of some language looks like is small. The references
+are fixed, so the verdict on a text never depends on the rest of the corpus.
 """
 
 from __future__ import annotations
@@ -15,8 +14,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.session import materialize
-
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 #: Frequent short words by language.
 COMMON_WORDS = {
@@ -25,9 +22,15 @@ COMMON_WORDS = {
     "fr": ("le", "les", "et", "des", "est", "du", "un", "une", "pour", "dans", "sur", "par", "au", "aux", "avec", "pas", "ce", "il"),
     "es": ("el", "los", "y", "las", "del", "se", "por", "con", "una", "su", "para", "es", "al", "lo", "como", "más", "o", "no"),
 }
-#: The mean of fewer texts says little about a language.
-REFERENCE_TEXTS = 10
 CHARACTER_CLASSES = {"capital": "A-Z", "digit": "0-9", "stop": ".,;:", "symbol": "#*$%&|<>", "mark": "!?=+/\\\\_@~^"}
+#: About how running prose of each language divides: the characters of its words by class (the rest
+#: last), and its words by the lists of COMMON_WORDS that they are in (none of them last).
+REFERENCES = {
+    "en": ((0.03, 0.01, 0.025, 0.0, 0.005, 0.93), (0.25, 0.0, 0.0, 0.005, 0.745)),
+    "de": ((0.05, 0.01, 0.025, 0.0, 0.005, 0.91), (0.02, 0.22, 0.01, 0.005, 0.745)),
+    "fr": ((0.03, 0.01, 0.025, 0.0, 0.005, 0.93), (0.005, 0.015, 0.19, 0.0, 0.79)),
+    "es": ((0.03, 0.01, 0.025, 0.0, 0.005, 0.93), (0.005, 0.0, 0.01, 0.19, 0.795)),
+}
 
 
 def _count(text: Column, members: str) -> Column:
@@ -117,42 +120,28 @@ def judge_quality(docs: DataFrame, most_distant: float = 0.2, least_words: int =
 
     Reads doc_id, text and lang; words are runs of characters other than ASCII white
     space. Returns the counts of :func:`text_counts`, ``base_failed`` (fewer than 50
-    words, or more than half of them in repeated runs of three), ``divergence`` (the mean
-    distance of both histograms to the nearest reference) and ``kept``: neither failed
-    nor, for texts of ``least_words`` or more, further than ``most_distant`` from every
-    reference. A reference is the mean of a language's texts of that length. Each text is
-    compared with its own language, however rare, and with the languages that have one in
-    a hundred texts or more. Texts of languages with fewer than REFERENCE_TEXTS such texts
-    don't diverge, nor does any without references. Null and empty texts have no words and fail.
+    words, or more than half of them in repeated runs of three), ``divergence`` and
+    ``kept``: neither failed nor, for texts of ``least_words`` or more, with a divergence
+    above ``most_distant``.
+
+    The divergence is the mean distance of both histograms to the nearest of REFERENCES,
+    whichever language the text is labelled with, as labels can be wrong or missing. The
+    common words of a language without a reference are unknown: its texts may also be as
+    far as their characters alone are. Null and empty texts have no words and fail.
+    Repeated rows are judged alike; other columns are ignored.
     """
-    counts = materialize(text_counts(docs))
-    long_enough = counts.where(F.col("n_words") >= least_words)
-
-    def mean(name: str, size: int) -> Column:
-        return F.array(*(F.avg(_shares(F.col(name))[i]) for i in range(size)))
-
-    means = materialize(long_enough.where("lang is not null").groupBy("lang").agg(
-        F.count(F.lit(1)).alias("n_texts"),
-        mean("characters", len(CHARACTER_CLASSES) + 1).alias("own_characters"), mean("common", len(COMMON_WORDS) + 1).alias("own_common"),
-    ))
-    widespread = (F.col("n_texts") >= REFERENCE_TEXTS) & (F.col("n_texts") * 100 >= long_enough.count())
-
-    def distance(characters: Column, common: Column) -> Column:
-        return (_distance(F.col("character_shares"), characters) + _distance(F.col("common_shares"), common)) / 2
-
-    distances = [
-        distance(F.array(*map(F.lit, r["own_characters"])), F.array(*map(F.lit, r["own_common"])))
-        for r in means.where(widespread).orderBy("lang").collect()
+    characters, words = _shares(F.col("characters")), _shares(F.col("common"))
+    by_character = {key: _distance(F.col("character_shares"), F.array(*map(F.lit, key))) for key, _ in REFERENCES.values()}
+    both = [
+        (by_character[key] + _distance(F.col("common_shares"), F.array(*map(F.lit, common)))) / 2 for key, common in REFERENCES.values()
     ]
-    own = F.when(F.col("n_texts") >= REFERENCE_TEXTS, distance(F.col("own_characters"), F.col("own_common")))
-    nearest = F.when(F.col("n_texts") < REFERENCE_TEXTS, 0.0).when(
-        F.col("n_texts").isNotNull() | F.lit(bool(distances)), F.least(*distances, own, F.lit(1.0))
-    ).otherwise(0.0)
+    nearest = F.when(F.col("lang").isin(*REFERENCES) | F.col("lang").isNull(), F.least(*both)).otherwise(
+        F.least(*both, *by_character.values())
+    )
     failed = (F.col("n_words") < 50) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50)
     return (
-        counts.join(means.where(~widespread), "lang", "left").select(*counts.columns, "n_texts", "own_characters", "own_common")
-        .withColumn("character_shares", _shares(F.col("characters"))).withColumn("common_shares", _shares(F.col("common")))
-        .withColumn("divergence", nearest).withColumn("base_failed", failed)
-        .withColumn("kept", ~failed & ((F.col("n_words") < least_words) | (F.col("divergence") <= most_distant)))
-        .drop("character_shares", "common_shares", "n_texts", "own_characters", "own_common")
+        text_counts(docs).withColumns({"character_shares": characters, "common_shares": words})
+        .withColumns({"divergence": nearest, "base_failed": failed})
+        .withColumn("kept", ~F.col("base_failed") & ((F.col("n_words") < least_words) | (F.col("divergence") <= most_distant)))
+        .drop("character_shares", "common_shares")
     )

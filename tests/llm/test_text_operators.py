@@ -15,7 +15,7 @@ from starloom.llm.contamination import contaminated_documents
 from starloom.llm.near_duplicates import similar_documents
 from starloom.llm.page_text import extract_pages
 from starloom.llm.personal_data import candidates, find_personal_data, fit_secrets, redact_texts
-from starloom.llm.quality_rules import COMMON_WORDS, judge_quality
+from starloom.llm.quality_rules import COMMON_WORDS, REFERENCES, judge_quality
 from starloom.llm.quality_votes import fit_quality, keep_good_texts, score_quality
 from starloom.llm.queries import tokenizer_definition
 from starloom.llm.repeated_passages import remove_repeated_passages
@@ -266,11 +266,38 @@ def test_rules_match_plain_counts(spark, odd_rows):
     assert judge_quality(documents(spark, [])).collect() == []
 
 
-def test_rare_languages_are_judged_by_their_own_texts(spark):
-    def text(lang, seed):
-        return " ".join(np.random.default_rng(seed).choice([*COMMON_WORDS[lang], "x" * 8, "y" * 6], 60))
+def prose(lang, seed, size=80):
+    """Words of which a fifth are common ones of the language."""
+    draw = np.random.default_rng(seed)
+    return " ".join(draw.choice(COMMON_WORDS[lang]) if i % 5 == 0 else "".join(draw.choice(list("abcdefgh"), 7)) for i in range(size))
 
-    rows = [(i, text("en", i), "en") for i in range(2000)] + [(3000 + i, text("fr", i), "fr") for i in range(15)]
-    rows += [(4000, text("es", 1), "es"), (5000, "#%$& 12 " * 10 + words(50, 1).upper(), "fr")]
-    judged = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).where("not base_failed").collect()
-    assert len(judged) == len(rows) and {r.doc_id for r in judged if not r.kept} == {5000}
+
+def test_verdicts_depend_on_the_text_alone(spark):
+    junk = "#%$& 12 " * 10 + words(50, 1).upper()
+    rows = [(i, prose("en", i), "en") for i in range(300)] + [(1000, prose("es", 1), "es"), (1001, prose("fr", 2), "en")]
+    rows += [(1002, prose("de", 3), None), (1003, "z" * 7 + " " + " ".join("y" * (3 + i % 5) + chr(97 + i % 26) for i in range(90)), "it")]
+    rows += [(2000 + i, junk, lang) for i, lang in enumerate(("en", "fr", "it", None))]
+
+    def judge(part):
+        return {r.doc_id: (r.kept, r.divergence) for r in judge_quality(spark.createDataFrame(part, "doc_id long, text string, lang string")).collect()}
+
+    judged = judge(rows)
+    assert {i for i, (kept, _) in judged.items() if not kept} == {2000, 2001, 2002, 2003}
+    assert judge(rows[300:]) == {i: judged[i] for i, _, _ in rows[300:]}
+
+
+def test_divergence_matches_a_plain_formula(spark):
+    text = prose("de", 9) + " A, B: #1"
+
+    def distance(counts, q):
+        p = [c / sum(counts) for c in counts]
+        parts = [x * np.log2(2 * x / (x + y)) for a, b in ((p, q), (q, p)) for x, y in zip(a, b) if x]
+        return (sum(parts) / 2) ** 0.5
+
+    w = split(text)
+    letters = "".join(w)
+    kinds = [len(re.findall(c, letters)) for c in ("[A-Z]", "[0-9]", "[.,;:]", "[#*$%&|<>]", r"[!?=+/\\_@~^]")]
+    listed = [sum(x in members for x in w) for members in COMMON_WORDS.values()]
+    rest = sum(all(x not in members for members in COMMON_WORDS.values()) for x in w)
+    want = min((distance([*kinds, len(letters) - sum(kinds)], a) + distance([*listed, rest], b)) / 2 for a, b in REFERENCES.values())
+    assert judge_quality(documents(spark, [(1, text)])).first().divergence == pytest.approx(want)

@@ -11,34 +11,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.byte_pairs import encode_texts
-from starloom.llm.contamination import contaminated_documents
-from starloom.llm.near_duplicates import similar_documents
+from starloom.llm.contamination import without_test_items
+from starloom.llm.near_duplicates import one_of_each
 from starloom.llm.personal_data import fit_secrets, redact_texts
 from starloom.llm.quality_votes import fit_quality, keep_good_texts
 from starloom.llm.queries import benchmark_items, table, tokenizer_definition
 from starloom.session import scratch_path
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id isn't in the column dropped_id; rows without a doc_id stay."""
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
-
-
 def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that look like those labelled as bad."""
     return keep_good_texts(docs, fit_quality(docs, table(spark, root, "labels")))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each class of near duplicates."""
-    others = similar_documents(docs).where("doc_id <> class_id")
-    return _without(docs, others.select(F.col("doc_id").alias("dropped_id")))
+    """Keep one document of each group of near duplicates."""
+    return one_of_each(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that contain test items of the benchmark."""
-    leaks = contaminated_documents(docs, benchmark_items(spark, root))
-    return _without(docs, leaks.select(F.col("doc_id").alias("dropped_id")))
+    return without_test_items(docs, benchmark_items(spark, root))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -40,7 +40,7 @@ def _written(df: DataFrame, name: str, partition_by: tuple[str, ...] = (), clust
     return read_table(df.sparkSession, path, df.schema)
 
 
-def _staged(feed: staging.Staged, name: str) -> DataFrame:
+def write_staged(feed: staging.Staged, name: str) -> DataFrame:
     """Write a feed's rejected rows with their reasons, then its staged rows; report the counts and return the latter."""
     read, kept, rejected = feed.counts().first()
     log.info("%s: %d rows read, %d kept, %d rejected", name, read, kept, rejected)
@@ -67,7 +67,7 @@ def _checked(df: DataFrame, name: str, two_letters: tuple[str, ...] = ()) -> Dat
 
 # ---- staging
 def stage_log_events(spark: SparkSession, root: str) -> DataFrame:
-    return _staged(staging.stage_log_events(_t(spark, root).listen_log), "staged-events")
+    return write_staged(staging.stage_log_events(_t(spark, root).listen_log), "staged-events")
 
 
 def stage_song_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -75,11 +75,11 @@ def stage_song_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_payments(spark: SparkSession, root: str) -> DataFrame:
-    return _staged(staging.stage_payments(_t(spark, root).city_payments), "staged-payments")
+    return write_staged(staging.stage_payments(_t(spark, root).city_payments), "staged-payments")
 
 
 def stage_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    return _staged(staging.stage_breakdown(_t(spark, root).benefit_breakdown), "staged-breakdown")
+    return write_staged(staging.stage_breakdown(_t(spark, root).benefit_breakdown), "staged-breakdown")
 
 
 # ---- catalog
@@ -284,6 +284,18 @@ def missing_catalog_songs(spark: SparkSession, root: str) -> DataFrame:
     return songs.missing_catalog_songs(t.listen_log, t.song_files)
 
 
+def song_thumbs(spark: SparkSession, root: str) -> DataFrame:
+    return songs.song_thumbs(_t(spark, root).listen_log)
+
+
+def song_skip_rate(spark: SparkSession, root: str) -> DataFrame:
+    return songs.song_skip_rate(_t(spark, root).listen_log)
+
+
+def peak_concurrent_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return listening.peak_concurrent_sessions(_t(spark, root).listen_log)
+
+
 # ---- lookup tables
 def listening_extract(spark: SparkSession, root: str) -> DataFrame:
     """Write the extract as quoted CSV to a fresh folder and return it as read back."""
@@ -454,3 +466,7 @@ def insert_if_absent(spark: SparkSession, root: str) -> DataFrame:
     """The stored song list, completed with played songs that the catalog lacks."""
     t = _t(spark, root)
     return stored_star.complete_song_list(spark, scratch_path(spark, "song-list"), t.listen_log, t.song_files)
+
+
+def payment_interruptions(spark: SparkSession, root: str) -> DataFrame:
+    return welfare.payment_interruptions(_t(spark, root).city_payments)

@@ -370,3 +370,35 @@ def session_funnel_pages(raw_log: DataFrame) -> DataFrame:
     return per_session.groupBy("path").agg(F.count(F.lit(1)).alias("sessions")).select(
         "path", "sessions", (F.col("sessions") / total).alias("share")
     )
+
+
+DAY_MS, MINUTE_MS = 86_400_000, 60_000
+
+
+def peak_concurrent_sessions(raw_log: DataFrame) -> DataFrame:
+    """Per UTC date, the sessions open on it, the most open at once and the first moment of that.
+
+    A session is open from its first to its last row. Openings and closings are summed up
+    within each minute first and then over the minutes of a date, so no task sorts a whole day.
+    """
+    spans = raw_log.groupBy("sessionId").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+    day = F.explode(F.sequence(F.floor(F.col("first") / DAY_MS), F.floor(F.col("last") / DAY_MS)))
+    daily = spans.withColumn("day", day).select(
+        "day", F.greatest("first", F.col("day") * DAY_MS).alias("opens"), (F.col("last") + 1).alias("closes")
+    )
+    changes = daily.select("day", F.inline(F.array(
+        F.struct(F.col("opens").alias("at"), F.lit(1).alias("change"), F.lit(1).alias("opened")),
+        F.struct(F.col("closes").alias("at"), F.lit(-1).alias("change"), F.lit(0).alias("opened")),
+    ))).where(F.col("at") < (F.col("day") + 1) * DAY_MS)
+    minute = F.floor(F.col("at") / MINUTE_MS).alias("minute")
+    moments = changes.groupBy("day", minute, "at").agg(F.sum("change").alias("change"), F.sum("opened").alias("opened"))
+    within = Window.partitionBy("day", "minute").orderBy("at")
+    minutes = moments.withColumn("open", F.sum("change").over(within)).groupBy("day", "minute").agg(
+        F.sum("change").alias("change"), F.sum("opened").alias("opened"), F.min(F.struct(-F.col("open"), "at")).alias("top")
+    )
+    before = F.sum("change").over(Window.partitionBy("day").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1))
+    top = F.struct((F.col("top")["col1"] - F.coalesce("before", F.lit(0))).alias("fewer"), F.col("top")["at"].alias("at"))
+    return minutes.withColumn("before", before).groupBy("day").agg(F.sum("opened").alias("sessions"), F.min(top).alias("top")).select(
+        F.date_from_unix_date(F.col("day").cast("int")).alias("date"), "sessions",
+        (-F.col("top")["fewer"]).alias("peak_sessions"), F.timestamp_millis(F.col("top")["at"]).alias("peak_at"),
+    )

@@ -149,6 +149,48 @@ def stage_csv_events(raw: DataFrame) -> Staged:
     return staged
 
 
+# ---------------------------------------------------------------- JSON lines by paths
+def _path(key: str) -> str:
+    return f"$['{key}']"
+
+
+#: Column, JSON path and type of each staged value of a log line.
+EVENT_PATHS = [
+    ("artist", _path("artist"), "string"), ("auth", _path("auth"), "string"), ("first_name", _path("firstName"), "string"),
+    ("gender", _path("gender"), "string"), ("item_in_session", _path("itemInSession"), "int"), ("last_name", _path("lastName"), "string"),
+    ("length", _path("length"), "double"), ("level", _path("level"), "string"), ("location", _path("location"), "string"),
+    ("method", _path("method"), "string"), ("page", _path("page"), "string"), ("registration", _path("registration"), "bigint"),
+    ("session_id", _path("sessionId"), "int"), ("song", _path("song"), "string"), ("status", _path("status"), "int"),
+    ("ts", _path("ts"), "bigint"), ("user_agent", _path("userAgent"), "string"), ("user_id", _path("userId"), "int"),
+]
+
+
+def stage_json_by_paths(lines: DataFrame, columns: list[tuple[str, str, str]] = EVENT_PATHS) -> Staged:
+    """JSON lines (column ``value``) staged through one JSON path per output column.
+
+    ``columns`` lists name, path and type; a path may lead into nested objects and list
+    elements, as in ``$.device.tags[0]``. Missing keys and JSON nulls give null, and so does
+    an empty text where a number is asked for. Lines that aren't JSON, or hold a value that
+    doesn't fit its type (a fraction for a whole number, anything but text for a text), are rejects.
+    """
+    parsed = lines.select("value", F.try_parse_json("value").alias("_line"))
+    checks = [(F.col("value").isNull() | F.col("_line").isNull(), "not JSON")]
+    typed = []
+    for name, path, kind in columns:
+        text = F.try_variant_get("_line", path, "string")
+        found = F.try_variant_get("_line", path, "variant")
+        value = text if kind == "string" else text.try_cast("double") if kind == "double" else F.try_variant_get("_line", path, kind)
+        given = found.isNotNull() & ~F.is_variant_null(found)
+        if kind == "string":
+            unfit = given & (F.schema_of_variant(found) != "STRING")
+        else:
+            unfit = ((given & value.isNull()) | ~text.try_cast("double").eqNullSafe(value.cast("double"))) & ~text.eqNullSafe(F.lit(""))
+        typed.append(value.alias(name))
+        checks.append((unfit, f"{name}: not a value of its type"))
+    staged = _split(parsed.select("value", "_line", *typed), _first_failure(checks), [name for name, _, _ in columns])
+    return Staged(staged.rows, staged.rejects.select("value", "reason"), lines)
+
+
 # ---------------------------------------------------------------- song catalog
 def stage_song_catalog(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Catalog records with their declared types, one row per record, values unchanged.

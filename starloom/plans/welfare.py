@@ -8,7 +8,7 @@ whenever a yearly family figure is reported.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.sequence import sequential_key
@@ -195,3 +195,24 @@ def unusual_spending_months(raw_payments: DataFrame, limit: float = 0.15) -> Dat
     return compared.withColumn("deviation", departs).where((F.abs("deviation") > limit) | unhelped).select(
         *MONTH_KEY, "spend", "usual_spend", "deviation"
     )
+
+
+def payment_interruptions(payments: DataFrame) -> DataFrame:
+    """Runs of calendar months without a payment that follow a paid month of the city.
+
+    A month is paid if a row of it has families or money above 0. A run that no payment
+    ends lasts until the latest month of the feed.
+    """
+    def month(number: Column) -> Column:
+        return (F.floor(number / 12) * 100 + number % 12 + 1).cast("int")
+
+    index = F.floor(F.col("year_month") / 100) * 12 + F.col("year_month") % 100 - 1
+    known = payments.where((F.col("year_month") % 100).between(1, 12)).withColumn("month", index)
+    latest = known.agg(F.max("month")).first()[0]
+    paid = known.where("family_count > 0 or city_expenses > 0").select("city_code", "month").distinct()
+    following = F.lead("month").over(Window.partitionBy("city_code").orderBy("month"))
+    runs = paid.withColumn("next_paid", following).withColumn("end", F.coalesce(F.col("next_paid") - 1, F.lit(latest).cast("bigint")))
+    return runs.where("end > month").select(
+        "city_code", month(F.col("month") + 1).alias("first_month"), month(F.col("end")).alias("last_month"),
+        (F.col("end") - F.col("month")).cast("int").alias("months"), F.col("next_paid").isNotNull().alias("resumed"),
+    )

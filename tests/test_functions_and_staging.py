@@ -15,7 +15,9 @@ from starloom.functions import (
     round_half_away,
     state_of_location,
 )
-from starloom.plans.staging import stage_breakdown, stage_csv_events, stage_log_events, stage_payments
+from starloom.plans.staging import (
+    stage_breakdown, stage_csv_events, stage_json_by_paths, stage_log_events, stage_payments,
+)
 from starloom.schemas import LISTEN_CSV_COLUMNS, LISTEN_LOG_RAW
 
 
@@ -158,3 +160,15 @@ def test_staging_counts_read_kept_and_rejected(spark):
     )
     read, kept, rejected = stage_payments(raw).counts().first()
     assert (read, kept, rejected) == (3, 1, 1)
+
+
+def test_json_lines_are_staged_by_paths_into_nested_values(spark):
+    # made-up lines: a nested text and list element, a missing key, and values that don't fit
+    lines = [
+        ' {"who": {"id": "12"}, "tags": ["x", " y "], "ts": 1.5E3}', '{"tags": [], "ts": null, "WHO": {"id": "9"}}', '{"who": {"id": ""}}',
+        '{"who": {"id": "1x"}}', '{"ts": 1.5}', '{"tags": ["x", {}]}', '{"ts": true}', "no JSON",
+    ]
+    paths = [("user_id", "$.who.id", "int"), ("tag", "$.tags[1]", "string"), ("ts", "$.ts", "bigint")]
+    staged = stage_json_by_paths(spark.createDataFrame([(v,) for v in lines], "value string"), paths)
+    assert [tuple(r) for r in staged.rows.collect()] == [(12, " y ", 1500), (None, None, None), (None, None, None)]
+    assert [(r.value, r.reason.split(":")[0]) for r in staged.rejects.collect()] == list(zip(lines[3:], ["user_id", "ts", "tag", "ts", "not JSON"]))

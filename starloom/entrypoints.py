@@ -13,7 +13,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.jobs import monthly_benefits, other_jobs, stored_star
+from starloom.jobs import catalog_delivery, monthly_benefits, other_jobs, spending_forecast, stored_star
 from starloom.operators import quality
 from starloom.operators.layout import write_lookup_table
 from starloom.operators.quality import raise_on_failure
@@ -470,3 +470,14 @@ def insert_if_absent(spark: SparkSession, root: str) -> DataFrame:
 
 def payment_interruptions(spark: SparkSession, root: str) -> DataFrame:
     return welfare.payment_interruptions(_t(spark, root).city_payments)
+
+
+def job_catalog_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """The stored plays after the catalog has arrived in several deliveries."""
+    t = _t(spark, root)
+    loaded = catalog_delivery.load_with_late_catalog(spark, t.listen_log, t.song_files, scratch_path(spark, "late-catalog"))
+    return loaded.select("songplay_id", "start_time", "song_id", "artist_id")
+
+
+def job_spending_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return spending_forecast.forecast_spending(spark, _t(spark, root).city_payments, scratch_path(spark, "forecast")).rows

@@ -4,7 +4,8 @@ The symbols of many words lie in one flat array. A round looks up all
 neighbouring pairs by binary search over the sorted keys of the merge table,
 finds the lowest rank in each word, and merges every occurrence of that pair;
 words without a known pair leave. The number of rounds depends on the longest
-word, not on the number of words.
+word, not on the number of words. In very long words a round touches only the
+pairs of lowest rank and their neighbours, so that time grows with the length.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,17 @@ _CUT = regex.compile(
 )
 _NONE = np.int64(1 << 40)
 _WORDS_AT_ONCE = 200_000
+_LONG_WORD = 2_000
+
+
+def _every_second(places: np.ndarray, overlap: np.ndarray) -> np.ndarray:
+    """The pairs that merge: of those that overlap, as in a run of one letter, every second one.
+
+    ``overlap`` says for each pair but the last whether it shares a symbol with the next one.
+    """
+    run = np.flatnonzero(np.append(True, ~overlap)[: len(places)])
+    inside = np.arange(len(places)) - np.repeat(run, np.diff(np.append(run, len(places))))
+    return places[inside % 2 == 0]
 
 
 def _byte_letters() -> list[str]:
@@ -50,7 +63,7 @@ class BytePairs:
         keys = np.array([vocabulary[a] << 32 | vocabulary[b] for a, b in merges], np.int64)
         order = np.argsort(keys, kind="stable")
         self._keys, self._ranks = keys[order], order
-        self._merged = np.array([vocabulary[a + b] for a, b in merges], np.int64)[order]
+        self._merged = np.array([vocabulary[a + b] for a, b in merges], np.int64)
         byte_of = {c: b for b, c in enumerate(letters)}
         spelled = {i: bytes(byte_of[c] for c in token) for token, i in vocabulary.items()}
         spelled |= {i: token.encode() for token, i in self.special.items()}
@@ -60,6 +73,48 @@ class BytePairs:
         self._starts = np.cumsum(self._lengths) - self._lengths
         self._taken_out = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The ranks of pairs of symbols, ``_NONE`` for those that never merge."""
+        keys = left << 32 | right
+        found = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
+        return np.where(self._keys[found] == keys, self._ranks[found], _NONE)
+
+    def _merge_long(self, word: bytes) -> np.ndarray:
+        """Merge the bytes of one long word: pairs wait by rank, and a merge renews only the pairs next to it."""
+        symbols = self._of_byte[np.frombuffer(word, np.uint8)]
+        count = len(symbols)
+        after, before = np.arange(1, count + 1), np.arange(-1, count)
+        rank, stays = np.full(count, _NONE), np.ones(count, bool)
+        waiting: dict[int, list[np.ndarray]] = {}
+        ranks: list[int] = []
+        changed = np.arange(count)
+        while True:
+            rank[changed] = _NONE
+            changed = changed[after[changed] < count]
+            now = self._rank(symbols[changed], symbols[after[changed]])
+            rank[changed] = now
+            order = np.argsort(now, kind="stable")[: int((now < _NONE).sum())]
+            changed, now = changed[order], now[order]
+            bounds = np.flatnonzero(np.diff(now, prepend=-1, append=-1)).tolist()
+            for begin, end in zip(bounds, bounds[1:]):
+                lowest = int(now[begin])
+                if lowest not in waiting:
+                    heappush(ranks, lowest)
+                waiting.setdefault(lowest, []).append(changed[begin:end])
+            if not ranks:
+                return symbols[stays]
+            lowest = heappop(ranks)
+            left = np.unique(np.concatenate(waiting.pop(lowest)))
+            left = left[rank[left] == lowest]
+            left = _every_second(left, after[left[:-1]] == left[1:])
+            right = after[left]
+            symbols[left] = self._merged[lowest]
+            rank[right], stays[right] = _NONE, False
+            after[left] = after[right]
+            before[after[right]] = left
+            changed = np.concatenate([before[left], left])
+            changed = np.unique(changed[changed >= 0])
+
     def _merge(self, words: list[bytes]) -> Encoded:
         """Merge the bytes of each word to tokens."""
         counts = np.array([len(w) for w in words], np.int64)
@@ -67,21 +122,15 @@ class BytePairs:
         owner = np.repeat(np.arange(len(words)), counts)
         done: list[tuple[np.ndarray, np.ndarray]] = []
         while len(symbols):
-            keys = symbols[:-1] << 32 | symbols[1:]
-            found = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
-            known = (self._keys[found] == keys) & (owner[:-1] == owner[1:])
-            rank = np.append(np.where(known, self._ranks[found], _NONE), _NONE)
+            rank = np.append(np.where(owner[:-1] == owner[1:], self._rank(symbols[:-1], symbols[1:]), _NONE), _NONE)
             heads = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
             sizes = np.diff(np.append(heads, len(symbols)))
             lowest = np.repeat(np.minimum.reduceat(rank, heads), sizes)
             merge = np.flatnonzero((rank == lowest) & (lowest < _NONE))
-            # of pairs that overlap, as in a run of one letter, every second one merges
-            run = np.flatnonzero(np.append(True, np.diff(merge) != 1)) if len(merge) else merge
-            inside = np.arange(len(merge)) - np.repeat(run, np.diff(np.append(run, len(merge))))
-            merge = merge[inside % 2 == 0]
+            merge = _every_second(merge, np.diff(merge) == 1)
             stays = np.ones(len(symbols), bool)
             stays[merge + 1] = False
-            symbols[merge] = self._merged[found[merge]]
+            symbols[merge] = self._merged[lowest[merge]]
             final = lowest == _NONE
             done.append((owner[final], symbols[final]))
             stays &= ~final
@@ -108,11 +157,15 @@ class BytePairs:
         ids, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
         for begin in range(0, len(distinct), _WORDS_AT_ONCE):
             part = distinct[begin : begin + _WORDS_AT_ONCE]
-            got, each = self._merge([b"" if isinstance(w, int) else w for w in part])
-            single = [i for i, w in enumerate(part) if isinstance(w, int)]
-            if single:
-                got = np.insert(got, (np.cumsum(each) - each)[single], [part[i] for i in single])
-                each[single] = 1
+            apart = {
+                i: np.array([w]) if isinstance(w, int) else self._merge_long(w)
+                for i, w in enumerate(part) if isinstance(w, int) or len(w) > _LONG_WORD
+            }
+            got, each = self._merge([b"" if i in apart else w for i, w in enumerate(part)])
+            if apart:
+                at, sizes_apart = list(apart), [len(ids) for ids in apart.values()]
+                got = np.insert(got, np.repeat((np.cumsum(each) - each)[at], sizes_apart), np.concatenate(list(apart.values())))
+                each[at] = sizes_apart
             ids.append(got)
             counts.append(each)
         ids, counts = np.concatenate(ids), np.concatenate(counts)

@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from starloom.llm import near_duplicates
-from starloom.llm.byte_pairs import decode_texts, encode_texts
+from starloom.llm.byte_pairs import BytePairs, decode_texts, encode_texts
 from starloom.llm.chat import conversation_digests, escape, fold_events, render_conversations, read_turns, unescape
 from starloom.llm.contamination import contaminated_documents
 from starloom.llm.near_duplicates import similar_documents
@@ -136,6 +136,17 @@ def test_byte_pairs_and_token_files_agree_with_the_library(spark):
     assert read_token_files(empty).collect() == []
 
 
+def test_long_words_merge_as_in_the_library():
+    definition = tokenizer_definition()
+    library, pairs = Tokenizer.from_str(definition), BytePairs(definition)
+    drawn = np.random.default_rng(6)
+    texts = ["".join(drawn.choice(list(letters), 9000)) for letters in ("etaoinshr", "ab", "=-", "0123456789", "é漢字a")]
+    texts += ["a" * 5001, f"<|endoftext|>{texts[0]}<|endoftext|><|endoftext|> {texts[1]}\n{texts[0]}", "x"]
+    ids, counts = pairs.encode(texts)
+    want = [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert counts.tolist() == [len(w) for w in want] and ids.tolist() == sum(want, [])
+
+
 def test_quality_votes_learn_from_labels(spark):
     good = [(i, words(60, i).capitalize() + ".") for i in range(60)]
     bad = [(100 + i, words(60, i).upper().replace(" ", "!! ")) for i in range(60)]

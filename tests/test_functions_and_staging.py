@@ -172,3 +172,9 @@ def test_json_lines_are_staged_by_paths_into_nested_values(spark):
     staged = stage_json_by_paths(spark.createDataFrame([(v,) for v in lines], "value string"), paths)
     assert [tuple(r) for r in staged.rows.collect()] == [(12, " y ", 1500), (None, None, None), (None, None, None)]
     assert [(r.value, r.reason.split(":")[0]) for r in staged.rejects.collect()] == list(zip(lines[3:], ["user_id", "ts", "tag", "ts", "not JSON"]))
+
+
+def test_json_lines_are_parsed_once_for_all_columns(spark):
+    lines = spark.range(3).selectExpr("concat('{\"ts\":', id, '}') AS value")
+    plan = stage_json_by_paths(lines).rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("parsejson") + plan.lower().count("parse_json") == 1, plan

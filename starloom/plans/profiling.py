@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,27 +71,25 @@ def duplicate_events_report(raw_log: DataFrame) -> DataFrame:
     A position ``(sessionId, itemInSession)`` conflicts when, over the whole
     log, it occurs with more than one distinct combination of the other
     columns (null equal to null).
+
+    All lines of a position are brought together once, and everything is counted there.
     """
-    content = [c for c in raw_log.columns if c not in ("source_file",)]
     pos = ["sessionId", "itemInSession"]
-    per_file = raw_log.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
-    distinct_lines = raw_log.distinct().groupBy("source_file").agg(F.count(F.lit(1)).alias("_distinct"))
-    others = [c for c in content if c not in pos]
-    conflicting = (
-        raw_log.groupBy(*pos)
-        .agg(F.count_distinct(F.struct(*others)).alias("_variants"))
-        .where(F.col("_variants") > 1)
-        .select(*pos)
-    )
-    file_conflicts = (
-        raw_log.select("source_file", *pos).distinct()
-        .join(conflicting, pos, "left_semi")
-        .groupBy("source_file").agg(F.count(F.lit(1)).alias("conflicting_keys"))
+    others = F.struct(*[c for c in raw_log.columns if c not in (*pos, "source_file")])
+    lines = raw_log.repartition(*pos).groupBy(*pos, *[c for c in raw_log.columns if c not in pos]).agg(F.count(F.lit(1)).alias("_copies"))
+    per_position = lines.groupBy(*pos, "source_file").agg(
+        F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct"), F.min(others).alias("_lo"), F.max(others).alias("_hi")
     )
-    out = per_file.join(distinct_lines, "source_file").join(file_conflicts, "source_file", "left")
-    return out.select(
-        "source_file", "rows", (F.col("rows") - F.col("_distinct")).alias("repeated_rows"),
-        F.coalesce("conflicting_keys", F.lit(0)).cast("bigint").alias("conflicting_keys"),
+    position = Window.partitionBy(*pos)
+    conflict = (F.min("_lo").over(position) != F.max("_hi").over(position)) & F.col(pos[0]).isNotNull() & F.col(pos[1]).isNotNull()
+    return (
+        per_position.select("source_file", "_rows", "_distinct", conflict.alias("_conflict"))
+        .where(F.col("source_file").isNotNull())
+        .groupBy("source_file")
+        .agg(
+            F.sum("_rows").alias("rows"), F.sum(F.col("_rows") - F.col("_distinct")).alias("repeated_rows"),
+            F.count_if("_conflict").alias("conflicting_keys"),
+        )
     )
 
 

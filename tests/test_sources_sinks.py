@@ -4,7 +4,7 @@ import json
 import os
 
 from starloom.sinks.tables import create_table, load_table, reset_namespace
-from starloom.sources.files import read_catalog_json, read_json_by_paths, read_log_period
+from starloom.sources.files import catalog_parts, read_catalog_json, read_json_by_paths, read_log_period
 from starloom.schemas import USERS
 
 
@@ -43,6 +43,19 @@ def test_catalog_reader_numbers_records_within_a_file(spark, scratch):
     assert first.artist_location == "" and first.artist_latitude is None and first.title == "It's (live)"
 
 
+def test_large_catalogs_are_read_in_parts(spark, scratch):
+    # made-up records; one folder has characters that patterns use
+    for i, folder in enumerate(["A/A", "A/A", "A/[B]", "A", "C{1}/D", "_left out"]):
+        _write(f"{scratch}/song_data/{folder}/TR{i}.json", json.dumps({"song_id": f"SO{i}"}) + "\n" + json.dumps({"song_id": f"SP{i}"}))
+    parts = list(catalog_parts(spark, scratch, most=2))
+    assert max(len(part.inputFiles()) for part in parts) == 2
+    whole = read_catalog_json(spark, scratch)
+    assert sorted(map(str, whole.collect())) == sorted(str(r) for part in parts for r in part.collect())
+    assert whole.count() == 10
+    first = [r.song_id for part in catalog_parts(spark, scratch, first_only=True, most=2) for r in part.collect()]
+    assert sorted(first) == ["SO0", "SO1", "SO2", "SO3", "SO4"]
+
+
 def test_period_reader_lists_only_the_period(spark, scratch):
     for day in ["2018-10-31", "2018-11-01", "2018-11-30", "2018-12-01"]:
         y, m, _ = day.split("-")

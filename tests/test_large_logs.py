@@ -39,6 +39,12 @@ def before_shuffle(df):
     return plan(df).rsplit("Exchange", 1)[1].split("\n", 1)[1]
 
 
+def test_repeated_plays_are_sorted_after_lines_are_dealt_out(spark, scratch):
+    found = plays(stored_log(spark, scratch, 5))
+    assert "Sort" not in before_shuffle(found)
+    assert found.count() == 5
+
+
 def test_fact_comes_in_time_order_with_one_shuffle(spark, scratch):
     fact = fact_plays(stored_log(spark, scratch, 400), spark.createDataFrame([], RECORDS))
     shuffles = [line for line in plan(fact).splitlines() if "Exchange rangepartitioning(ts" in line]

@@ -59,3 +59,14 @@ def test_fact_comes_in_time_order_with_one_shuffle(spark, scratch):
     spans.sort(key=lambda r: r["first"])
     assert len(spans) > 1 and sum(r.n for r in spans) == 400
     assert all(a["last"] < b["first"] for a, b in zip(spans, spans[1:]))
+
+
+def test_rows_in_order_are_written_where_they_lie(spark, scratch):
+    rows = spark.range(100).repartitionByRange(4, "id").withColumn("year", F.lit(2018))
+    tables = LiveTables(spark, f"{scratch}/live")
+    with tables.change() as change:
+        change.add("t", rows, ["year"], cluster=False)
+    overwrite_partitions(rows, f"{scratch}/plain", ["year"], cluster=False)
+    for root in ("live", "plain"):
+        assert len(list(Path(scratch, root).rglob("*.parquet"))) == 4
+    assert tables.read("t", rows.schema).count() == 100

@@ -36,6 +36,7 @@ def listener_lifetime_value(raw_log: DataFrame) -> DataFrame:
     A month with actions is paid if one of them was at level ``paid``. A month without any is
     billed all the same: it counts as paid if the listener's last action before it was. Months with
     actions are counted first, so a listener's history is a few rows whatever their number of plays.
+    Repeated plays meet by listener and session, where each task holds a bounded share of them.
     """
     ts = F.col("ts")
     rows = raw_log.where(F.col("userId") != "").select(
@@ -47,22 +48,31 @@ def listener_lifetime_value(raw_log: DataFrame) -> DataFrame:
     )
     inside = (F.col("signed_up").isNull() | (ts >= F.col("signed_up"))) & (F.col("cancelled_at").isNull() | (ts <= F.col("cancelled_at")))
     counted = rows.join(users, "user_id").where(inside)
-    plays = (
-        counted.where(F.col("page") == PLAY_PAGE).select("user_id", "sessionId", "itemInSession", "ts").distinct()
-        .groupBy("user_id").agg(F.count(F.lit(1)).alias("plays"))
+    paid = F.coalesce("paid", F.lit(False)).cast("int")
+    actions = counted.select(
+        "user_id", "sessionId", "cancelled_at", _month(epoch_ms_to_second(ts)).alias("month"), paid.alias("paid"),
+        F.when(F.col("page") == PLAY_PAGE, F.struct("itemInSession", "ts")).alias("play"),
+        (F.coalesce(ts, F.lit(-1)) * 2 + paid).alias("last"),  # the latest action, and of equals a paid one
     )
-    months = counted.groupBy("user_id", "cancelled_at", _month(epoch_ms_to_second(ts)).alias("month")).agg(
-        F.max("paid").alias("paid"), F.max(F.struct("ts", "paid"))["paid"].alias("paid_last")
+    month = ["user_id", "cancelled_at", "month"]
+    months = (
+        actions.repartition("user_id", "sessionId").groupBy(*month, "sessionId", "play")
+        .agg(F.max("paid").alias("paid"), F.max("last").alias("last"))
+        .groupBy(*month).agg(
+            F.max("paid").alias("paid"), (F.pmod(F.max("last"), F.lit(2)) == 1).alias("paid_last"), F.count("play").alias("plays")
+        )
     )
     end = raw_log.agg(_month(epoch_ms_to_second(F.max("ts"))).alias("end"))
     following = F.lead("month").over(Window.partitionBy("user_id").orderBy("month"))
     last = F.coalesce(_month(epoch_ms_to_second(F.col("cancelled_at"))), end.scalar())
     silent = F.coalesce(following - 1, last) - F.col("month")
-    paid = (
+    history = (
         months.withColumn("silent", silent)
-        .groupBy("user_id").agg(F.sum(F.col("paid").cast("int") + F.when(F.col("paid_last"), F.col("silent")).otherwise(0)).alias("paid_months"))
+        .groupBy("user_id").agg(
+            F.sum(F.col("paid") + F.when(F.col("paid_last"), F.col("silent")).otherwise(0)).alias("paid_months"), F.sum("plays").alias("plays")
+        )
     )
-    return users.join(paid, "user_id", "left").join(plays, "user_id", "left").select(
+    return users.join(history, "user_id", "left").select(
         "user_id", epoch_ms_to_timestamp(F.col("signed_up")).alias("signed_up"),
         epoch_ms_to_timestamp(F.col("cancelled_at")).alias("cancelled_at"),
         F.coalesce("paid_months", F.lit(0)).cast("int").alias("paid_months"), F.coalesce("plays", F.lit(0)).cast("bigint").alias("plays"),

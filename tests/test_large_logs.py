@@ -70,3 +70,10 @@ def test_rows_in_order_are_written_where_they_lie(spark, scratch):
     for root in ("live", "plain"):
         assert len(list(Path(scratch, root).rglob("*.parquet"))) == 4
     assert tables.read("t", rows.schema).count() == 100
+
+
+def test_lifetime_value_joins_each_listener_once(spark, scratch):
+    value = listener_lifetime_value(stored_log(spark, scratch, 50))
+    joins = [line for line in plan(value).splitlines() if "Join" in line]
+    assert len(joins) == 2
+    assert [(r.user_id, r.paid_months, r.plays) for r in value.collect()] == [(3, 0, 50)]

@@ -24,21 +24,26 @@ def profile_table(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column: rows, nulls, empty strings, exact distinct values, longest text,
     and the table's repeated rows.
 
-    The table is unpivoted to (column, value-as-text) pairs and counted per
-    pair; combining map-side, only each task's distinct pairs are shuffled,
-    and the per-column figures are one small aggregation over those counts.
+    Equal rows are brought together first and kept once with their number. They are
+    unpivoted to (column, value-as-text) pairs and counted per pair; the per-column figures
+    are one small aggregation over those counts. Rows are dealt out before anything is
+    gathered, so a task's memory does not grow with the size of an input file.
     """
     fields = df.schema.fields
-    pairs = df.select(
+    columns = [F.col(f"`{f.name}`") for f in fields]
+    rows = df.repartition(*columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    pairs = rows.select(
+        "_copies",
         F.explode(
             F.array(*[
                 F.struct(F.lit(i).alias("col"), _as_text(f).alias("value")) for i, f in enumerate(fields)
             ])
-        ).alias("p")
-    ).select("p.col", "p.value")
-    counted = pairs.groupBy("col", "value").agg(F.count(F.lit(1)).alias("n"))
+        ).alias("p"),
+    ).select("p.col", "p.value", "_copies")
+    counted = pairs.groupBy("col", "value").agg(F.sum("_copies").alias("n"), F.count(F.lit(1)).alias("distinct_rows"))
     per_column = counted.groupBy("col").agg(
         F.sum("n").alias("rows"),
+        F.sum("distinct_rows").alias("distinct_rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
         F.coalesce(F.sum(F.when(F.col("value") == "", F.col("n"))), F.lit(0)).alias("empty"),
         F.count("value").alias("distinct_values"),
@@ -46,7 +51,6 @@ def profile_table(df: DataFrame, table_name: str) -> DataFrame:
     )
     names = F.array(*[F.lit(f.name) for f in fields])
     is_text = F.array(*[F.lit(isinstance(f.dataType, T.StringType)) for f in fields])
-    distinct_rows = df.distinct().agg(F.count(F.lit(1))).scalar()
     text = F.element_at(is_text, F.col("col") + 1)
     return per_column.select(
         F.lit(table_name).alias("table_name"),
@@ -56,7 +60,7 @@ def profile_table(df: DataFrame, table_name: str) -> DataFrame:
         F.when(text, F.col("empty")).cast("bigint").alias("empty_strings"),
         F.col("distinct_values").cast("bigint").alias("distinct_values"),
         F.when(text, F.col("longest")).cast("int").alias("max_length"),
-        (F.col("rows") - distinct_rows).cast("bigint").alias("repeated_rows"),
+        (F.col("rows") - F.col("distinct_rows")).cast("bigint").alias("repeated_rows"),
     )
 
 

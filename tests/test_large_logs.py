@@ -77,3 +77,11 @@ def test_lifetime_value_joins_each_listener_once(spark, scratch):
     joins = [line for line in plan(value).splitlines() if "Join" in line]
     assert len(joins) == 2
     assert [(r.user_id, r.paid_months, r.plays) for r in value.collect()] == [(3, 0, 50)]
+
+
+def test_profile_deals_rows_out_before_it_gathers_them(spark):
+    table = spark.createDataFrame([("a", 0.0), ("a", -0.0), ("", None), ("b", 1.0)], "t string, d double")
+    profile = profile_table(table, "x")
+    assert "Aggregate" not in before_shuffle(profile)
+    got = {r.column_name: (r.rows, r.nulls, r.empty_strings, r.distinct_values, r.max_length, r.repeated_rows) for r in profile.collect()}
+    assert got == {"t": (4, 0, 1, 3, 1, 1), "d": (4, 1, None, 2, None, 1)}

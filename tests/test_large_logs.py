@@ -7,11 +7,13 @@ from pathlib import Path
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.jobs.catalog_delivery import NAMED_PLAYS, store_plays, with_new_ids
 from starloom.plans.listeners import listener_lifetime_value
 from starloom.plans.plays import plays
 from starloom.plans.profiling import profile_table
 from starloom.plans.star import fact_plays
 from starloom.schemas import LISTEN_LOG_RAW, SONG_FILE_RAW
+from starloom.session import written_once
 from starloom.sinks.live import LiveTables
 from starloom.sinks.tables import overwrite_partitions
 
@@ -85,3 +87,16 @@ def test_profile_deals_rows_out_before_it_gathers_them(spark):
     assert "Aggregate" not in before_shuffle(profile)
     got = {r.column_name: (r.rows, r.nulls, r.empty_strings, r.distinct_values, r.max_length, r.repeated_rows) for r in profile.collect()}
     assert got == {"t": (4, 0, 1, 3, 1, 1), "d": (4, 1, None, 2, None, 1)}
+
+
+def test_a_delivery_leaves_the_stored_plays_where_they_are(spark, scratch):
+    store_plays(spark, f"{scratch}/star", stored_log(spark, scratch, 9), plays_per_bucket=4)
+    tables = LiveTables(spark, f"{scratch}/star")
+    stored = tables.read_buckets("songplays", NAMED_PLAYS, "name")
+    keys = stored.select("name", F.struct(F.lit("SO1").alias("song_id"), F.lit("AR1").alias("artist_id")).alias("ids")).distinct()
+    with written_once(keys) as written:
+        found = with_new_ids(stored, written)
+        assert plan(found).count("Exchange") == 1  # that of the keys
+        assert found.where("ids.song_id = 'SO1'").count() == 9
+    assert tables.folders("songplays")[0].endswith("buckets=5")
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("starloom_")]

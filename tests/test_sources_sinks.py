@@ -2,10 +2,16 @@
 
 import json
 import os
+from pathlib import Path
+from urllib.parse import urlparse
 
+from pyspark.sql import types as T
+
+from starloom import entrypoints
+from starloom.session import checkpoint_dir
 from starloom.sinks.tables import create_table, load_table, reset_namespace
 from starloom.sources.files import catalog_parts, read_catalog_json, read_json_by_paths, read_log_period
-from starloom.schemas import USERS
+from starloom.schemas import SONG_FILE_RAW, USERS
 
 
 def _write(path, text):
@@ -74,3 +80,20 @@ def test_load_table_from_sql_with_parameters(spark, scratch):
     load_table(spark, "starloom_test_ns.users", "SELECT * FROM src_users WHERE level = :level", args={"level": "paid"},
                overwrite=True)
     assert [tuple(r) for r in spark.table("starloom_test_ns.users").collect()] == [(2, "C", "D", "M", "paid")]
+
+
+def test_songs_are_written_by_year_and_artist_but_read_from_few_files(spark, scratch):
+    # made-up songs, each of its own artist; one artist id is empty
+    schema = T.StructType([*SONG_FILE_RAW.fields, T.StructField("source_file", T.StringType()), T.StructField("line_no", T.IntegerType())])
+    songs = [{"song_id": f"SO{i}", "artist_id": f"AR{i}" if i else "", "year": 1990 + i % 3, "source_file": f"{i}.json", "line_no": 0} for i in range(40)]
+    spark.createDataFrame([tuple(s.get(c) for c in schema.names) for s in songs], schema).write.parquet(f"{scratch}/song_files.parquet")
+    for query, name in ((entrypoints.dim_songs, "songs"),):
+        kept = Path(urlparse(checkpoint_dir(spark)).path)
+        before = set(kept.glob(f"starloom-{name}-by-artist-*"))
+        found = query(spark, scratch)
+        assert len(found.inputFiles()) < 10
+        assert {(r.song_id, r.artist_id, r.year) for r in found.collect()} == {(s["song_id"], s["artist_id"], s["year"]) for s in songs}
+        (folder,) = set(kept.glob(f"starloom-{name}-by-artist-*")) - before
+        assert len(list(folder.glob("year=*/artist_id=*/*.parquet"))) == 40
+        assert not list(folder.glob("year=*/artist_id=*/.*.crc"))
+        assert spark.read.parquet(str(folder)).count() == 40

@@ -87,7 +87,7 @@ def test_songs_are_written_by_year_and_artist_but_read_from_few_files(spark, scr
     schema = T.StructType([*SONG_FILE_RAW.fields, T.StructField("source_file", T.StringType()), T.StructField("line_no", T.IntegerType())])
     songs = [{"song_id": f"SO{i}", "artist_id": f"AR{i}" if i else "", "year": 1990 + i % 3, "source_file": f"{i}.json", "line_no": 0} for i in range(40)]
     spark.createDataFrame([tuple(s.get(c) for c in schema.names) for s in songs], schema).write.parquet(f"{scratch}/song_files.parquet")
-    for query, name in ((entrypoints.dim_songs, "songs"),):
+    for query, name in ((entrypoints.dim_songs, "songs"), (entrypoints.dim_songs_distinct, "songs-distinct")):
         kept = Path(urlparse(checkpoint_dir(spark)).path)
         before = set(kept.glob(f"starloom-{name}-by-artist-*"))
         found = query(spark, scratch)
